@@ -65,6 +65,13 @@ def seoul_wall_clock(ts: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(SEOUL), utc_wall_clock(ts))
 
 
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Whole hours from ``start`` to ``end`` (wall clocks), rounded down, possibly negative."""
+    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
+    per_hour = F.lit(3_600_000_000)
+    return ((micros - F.pmod(micros, per_hour)) / per_hour).cast("long")
+
+
 def look_back(c: Column | str, n: int, unit: str) -> Column:
     """``c`` minus ``n`` units; months clamp to the month end."""
     c = col(c)

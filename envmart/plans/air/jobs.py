@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from envmart.functions.time import seoul_wall_clock
+from envmart.operators.joins import attach_iso
 from envmart.operators.merge import latest_batch
+from envmart.plans import hourly
 from envmart.plans.air import marts
-from envmart.plans.air.clean import BATCH_ORDER, COLUMNS, KEYS, MEASURES, clean_air, landing_batch_id
+from envmart.plans.air.clean import BATCH_ORDER, COLUMNS, KEYS, MEASURES, clean_air
+from envmart.plans.hourly import HourlyFeed, landing_batch_id
 from envmart.plans.common import iso_dimension, read
 from envmart.sinks.landing import write_landing
-from envmart.sinks.tables import ensure_table, merge_insert_only, overwrite, publish
+from envmart.sinks.tables import overwrite, publish
 from envmart.sources.csv import read_csv
 from envmart.workspace import new_workspace, table_path
 
@@ -59,22 +61,12 @@ def _iso(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- pipeline
 
 
-def load_batches(spark: SparkSession, batches: DataFrame, workspace: str) -> str:
-    """Land, stage and merge cleaned batches into the history table. Returns its path.
+AIR_FEED = HourlyFeed("air_quality", tuple(COLUMNS), tuple(KEYS), HISTORY_SCHEMA)
 
-    ``batches`` holds any number of responses (with ``response_id`` and
-    ``fetched_at``). The merge gives exactly the table that loading them one
-    by one in batch order would give.
-    """
-    landing = table_path(workspace, "landing/air_quality")
-    staging = table_path(workspace, "air_quality_tmp")
-    hist_path = table_path(workspace, "air_quality")
 
-    write_landing(batches.select(*COLUMNS, landing_batch_id().alias("batch_id")), landing)
-    overwrite(latest_batch(batches, BATCH_ORDER).select(*COLUMNS), staging)
-    ensure_table(spark, hist_path, HISTORY_SCHEMA)
-    merge_insert_only(spark, marts.history(batches).select(*COLUMNS), hist_path, KEYS)
-    return hist_path
+def load_batches(spark: SparkSession, batches: DataFrame, workspace: str) -> str:
+    """Land, stage and merge cleaned air batches into the history table. Returns its path."""
+    return hourly.load_batches(spark, AIR_FEED, batches, workspace)
 
 
 def load(spark: SparkSession, root: str) -> DataFrame:
@@ -129,19 +121,13 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     hist_path = load_batches(spark, batches, workspace)
     usable = batches.where(F.col("datetime").isNotNull() & F.col("metro").isNotNull())
     per_batch = marts.mean_by(usable, ["response_id", "metro", "datetime"], MEASURES)
-    from envmart.operators.joins import attach_iso
-
     stacked = attach_iso(per_batch, iso, "inner").select("response_id", marts.CODE, "datetime", "metro", *marts.AVG_COLUMNS)
     current_path = table_path(workspace, "air_quality_current_by_metro_runs")
     publish(stacked, current_path)
 
-    newest = latest_batch(batches.select(*BATCH_ORDER), BATCH_ORDER).limit(1)
-    as_of = newest.select(F.to_date(seoul_wall_clock("fetched_at")).alias("as_of"))
-    hist = spark.read.parquet(hist_path)
-    recent = hist.crossJoin(F.broadcast(as_of)).where(F.to_date("datetime") > F.date_sub("as_of", 7)).drop("as_of")
-    from envmart.operators.joins import attach_iso as _attach
-
-    seven = _attach(recent, iso, "inner").select(*COLUMNS, marts.CODE).orderBy("datetime")
+    as_of = hourly.as_of_newest(batches).scalar()
+    recent = spark.read.parquet(hist_path).where(F.to_date("datetime") > F.date_sub(as_of, 7))
+    seven = attach_iso(recent, iso, "inner").select(*COLUMNS, marts.CODE).orderBy("datetime")
     publish(seven, table_path(workspace, "air_quality_total_by_metro"))
     return spark.read.parquet(current_path)
 
