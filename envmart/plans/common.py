@@ -36,3 +36,8 @@ def map_metro(df: DataFrame, metros: DataFrame, raw_col: str, spelling_col: str)
     """Add ``metro``: the official name whose ``spelling_col`` equals ``raw_col`` exactly, else NULL."""
     v = vocabulary(metros, spelling_col, "__raw")
     return df.join(v, df[raw_col] == v["__raw"], "left").drop("__raw")
+
+
+def iso_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    """The metro -> ISO 3166-2 dimension built from the region table under ``root``."""
+    return iso_dimension(read(spark, root, "metros"))
