@@ -78,7 +78,7 @@ def new_rows(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataF
     and repeats inside the batch all pass.
     """
     h = history.select(*keys).where(_all_not_null(keys)).distinct()
-    return batch.join(h, list(keys), "left_anti")
+    return batch.join(h, list(keys), "left_anti").select(*[F.col(f"`{c}`") for c in batch.columns])
 
 
 def _all_not_null(cols: Sequence[str]):

@@ -40,7 +40,7 @@ def first_batch_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         .agg(F.min(F.struct(*order)).alias("__first"))
         .select(*keys, *[F.col(f"__first.{c}").alias(c) for c in order])
     )
-    winners = keyed.join(first, [*keys, *order], "left_semi")
+    winners = keyed.join(first, [*keys, *order], "left_semi").select(*[F.col(f"`{c}`") for c in rows.columns])
     return winners.unionByName(rows.where(~keys_present(keys)))
 
 
@@ -49,7 +49,7 @@ def latest_batch(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     newest = rows.agg(F.max(F.struct(*order)).alias("__last")).select(
         *[F.col(f"__last.{c}").alias(c) for c in order]
     )
-    return rows.join(F.broadcast(newest), list(order), "left_semi")
+    return rows.join(F.broadcast(newest), list(order), "left_semi").select(*[F.col(f"`{c}`") for c in rows.columns])
 
 
 def union_batches(*dfs: DataFrame) -> DataFrame:
