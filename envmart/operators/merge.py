@@ -44,12 +44,18 @@ def first_batch_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.unionByName(rows.where(~keys_present(keys)))
 
 
-def latest_batch(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """All rows of the newest batch (greatest ``order`` tuple)."""
+def latest_batch(rows: DataFrame, order: Sequence[str], batch_col: str | None = None) -> DataFrame:
+    """All rows of the newest batch (greatest ``order`` tuple).
+
+    With ``batch_col`` the newest batch is identified by that column alone,
+    so every row carrying the newest batch id is kept even when some of them
+    carry other ``order`` values.
+    """
     newest = rows.agg(F.max(F.struct(*order)).alias("__last")).select(
         *[F.col(f"__last.{c}").alias(c) for c in order]
     )
-    return rows.join(F.broadcast(newest), list(order), "left_semi").select(*[F.col(f"`{c}`") for c in rows.columns])
+    on = [batch_col] if batch_col else list(order)
+    return rows.join(F.broadcast(newest.select(*on)), on, "left_semi").select(*[F.col(f"`{c}`") for c in rows.columns])
 
 
 def union_batches(*dfs: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def landing_batches(spark: SparkSession, root: str) -> DataFrame:
 def current_by_metro(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
     """Current metro mart from one response (default: the newest), published and read back."""
     feed, metros = _inputs(spark, root)
-    rows = feed.where(F.col("response_id") == batch) if batch is not None else latest_batch(feed, BATCH_ORDER)
+    rows = feed.where(F.col("response_id") == batch) if batch is not None else latest_batch(feed, BATCH_ORDER, "response_id")
     mart = marts.current_by_metro(clean_air(rows, metros), iso_dimension(metros))
     path = table_path(new_workspace(spark, "air_quality_current_by_metro"), "air_quality_current_by_metro")
     publish(mart, path)

@@ -56,7 +56,7 @@ def load_batches(spark: SparkSession, feed: HourlyFeed, batches: DataFrame, work
     hist_path = table_path(workspace, feed.table)
 
     write_landing(batches.select(*cols, landing_batch_id().alias("batch_id")), landing)
-    overwrite(latest_batch(batches, BATCH_ORDER).select(*cols), staging)
+    overwrite(latest_batch(batches, BATCH_ORDER, "response_id").select(*cols), staging)
     ensure_table(spark, hist_path, feed.schema)
     merge_insert_only(spark, history_of(feed, batches).select(*cols), hist_path, list(feed.keys))
     return hist_path
