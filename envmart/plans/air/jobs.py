@@ -41,7 +41,7 @@ LANDING_SCHEMA = StructType([*HISTORY_SCHEMA.fields, StructField("batch_id", Str
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return read(spark, root, "air_feed"), read(spark, root, "metros")
+    return read(spark, root, "air_feed", spread_by="response_id"), read(spark, root, "metros")
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +175,7 @@ def conflicting_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return marts.feed_quality(read(spark, root, "air_feed"))
+    return marts.feed_quality(read(spark, root, "air_feed", spread_by="response_id"))
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,23 @@ from envmart.operators.joins import bounded_broadcast
 from envmart.sources.tables import read_table
 
 
-def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+def read(spark: SparkSession, root: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Feed table ``name``; ``spread_by`` evens out a scan narrower than the cluster.
+
+    A feed stored as a few large row groups scans in a few tasks, and every
+    narrow step after the scan (parsing, casting, dimension lookups) would run
+    there too. When the scan has fewer partitions than the session's default
+    parallelism, the rows are hash-partitioned by ``spread_by`` first; the
+    shuffle output is reused by every branch of the plan that reads the feed.
+    A scan that is already wide is left alone.
+    """
+    df = read_table(spark, root, name)
+    if spread_by is None:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, spread_by)
 
 
 def iso_dimension(metros: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ DEFAULT_AS_OF = _dt.date(2024, 1, 28)
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return clean_water(read(spark, root, "water_feed"))
+    return clean_water(read(spark, root, "water_feed", spread_by="response_id"))
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def current_by_metro(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
     """Current facility mart from one response (default: the newest), published and read back."""
-    feed = read(spark, root, "water_feed")
+    feed = read(spark, root, "water_feed", spread_by="response_id")
     rows = feed.where(F.col("response_id") == batch) if batch is not None else latest_batch(feed, hourly.BATCH_ORDER, "response_id")
     mart = marts.current_by_metro(clean_water(rows), _iso(spark, root))
     path = table_path(new_workspace(spark, "water_pollutants_current_by_metro"), "hourly_water_pollutants_current_by_metro")
@@ -111,4 +111,4 @@ def facility_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return marts.feed_quality(read(spark, root, "water_feed"))
+    return marts.feed_quality(read(spark, root, "water_feed", spread_by="response_id"))
