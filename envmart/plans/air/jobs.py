@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -118,6 +119,7 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     history as of the newest batch, which is what the last run leaves.
     Returns the stacked current marts, each row tagged with its batch.
     """
+    batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
     hist_path = load_batches(spark, batches, workspace)
     usable = batches.where(F.col("datetime").isNotNull() & F.col("metro").isNotNull())
     per_batch = marts.mean_by(usable, ["response_id", "metro", "datetime"], MEASURES)
@@ -129,6 +131,7 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     recent = spark.read.parquet(hist_path).where(F.to_date("datetime") > F.date_sub(as_of, 7))
     seven = attach_iso(recent, iso, "inner").select(*COLUMNS, marts.CODE).orderBy("datetime")
     publish(seven, table_path(workspace, "air_quality_total_by_metro"))
+    batches.unpersist()
     return spark.read.parquet(current_path)
 
 

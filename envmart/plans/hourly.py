@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,16 +50,28 @@ def history_of(feed: HourlyFeed, batches: DataFrame) -> DataFrame:
 
 
 def load_batches(spark: SparkSession, feed: HourlyFeed, batches: DataFrame, workspace: str) -> str:
-    """Land, stage and merge cleaned batches (with lineage columns). Returns the history path."""
+    """Land, stage and merge cleaned batches (with lineage columns). Returns the history path.
+
+    The cleaned batches feed three writes, so they are kept (memory, then
+    local disk) for the duration of the run instead of being decoded three
+    times; a lost block is recomputed from the source.
+    """
     cols = list(feed.columns)
     landing = table_path(workspace, f"landing/{feed.table}")
     staging = table_path(workspace, feed.staging)
     hist_path = table_path(workspace, feed.table)
 
-    write_landing(batches.select(*cols, landing_batch_id().alias("batch_id")), landing)
-    overwrite(latest_batch(batches, BATCH_ORDER, "response_id").select(*cols), staging)
-    ensure_table(spark, hist_path, feed.schema)
-    merge_insert_only(spark, history_of(feed, batches).select(*cols), hist_path, list(feed.keys))
+    level = batches.storageLevel
+    owned = not (level.useMemory or level.useDisk)
+    kept = batches.persist(StorageLevel.MEMORY_AND_DISK) if owned else batches
+    try:
+        write_landing(kept.select(*cols, landing_batch_id().alias("batch_id")), landing)
+        overwrite(latest_batch(kept, BATCH_ORDER, "response_id").select(*cols), staging)
+        ensure_table(spark, hist_path, feed.schema)
+        merge_insert_only(spark, history_of(feed, kept).select(*cols), hist_path, list(feed.keys), time_key=feed.keys[0])
+    finally:
+        if owned:
+            kept.unpersist()
     return hist_path
 
 

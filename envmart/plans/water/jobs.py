@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,7 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     Merges the batches, publishes every batch's current facility mart tagged
     with its batch, and republishes the seven-day mart as of the newest batch.
     """
+    batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
     hist_path = hourly.load_batches(spark, WATER_FEED, batches, workspace)
     stacked = attach_iso(with_metro(batches), iso, "inner").select("response_id", *marts.CURRENT_COLUMNS)
     current_path = table_path(workspace, "hourly_water_pollutants_current_runs")
@@ -89,6 +91,7 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     recent = spark.read.parquet(hist_path).where(F.to_date("datetime") > F.date_sub(as_of, 7))
     seven = attach_iso(with_metro(recent), iso, "inner").select(*marts.TOTAL_COLUMNS).orderBy("datetime")
     publish(seven, table_path(workspace, "hourly_water_pollutants_total_by_metro"))
+    batches.unpersist()
     return spark.read.parquet(current_path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from envmart.operators.joins import new_rows
@@ -66,12 +67,17 @@ def ensure_table_like(spark: SparkSession, path: str, df: DataFrame, partition_b
 
 
 def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                      partition_by: Sequence[str] = ()) -> None:
+                      partition_by: Sequence[str] = (), time_key: str | None = None) -> None:
     """Insert the batch rows whose key is absent from the table at ``path``.
 
     Never updates: the first write of a key wins. NULL keys never match and
-    in-batch repeats are all inserted. The table is created if absent.
+    in-batch repeats are all inserted. The table is created if absent. With
+    ``time_key`` (a key column), the history scan is bounded to the batch's
+    range of that column, which Parquet statistics turn into skipped files.
     """
     ensure_table_like(spark, path, batch, partition_by)
     history = spark.read.parquet(path)
+    if time_key is not None:
+        lo, hi = batch.agg(F.min(time_key), F.max(time_key)).first()
+        history = history.where(F.col(time_key).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False))
     append(new_rows(batch, history, keys), path, partition_by)
