@@ -2,6 +2,7 @@
 
 from envmart.operators.aggregates import mean_by, order_by_time, period_rollup, top_k_per_group
 from envmart.operators.columns import (
+    conform,
     decode_item_columns,
     drop_columns,
     move_first,
@@ -31,6 +32,7 @@ __all__ = [
     "attach_iso",
     "attach_plant",
     "bounded_broadcast",
+    "conform",
     "decode_item_columns",
     "drop_columns",
     "drop_incomplete",

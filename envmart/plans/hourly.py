@@ -65,6 +65,8 @@ def load_batches(spark: SparkSession, feed: HourlyFeed, batches: DataFrame, work
     owned = not (level.useMemory or level.useDisk)
     kept = batches.persist(StorageLevel.MEMORY_AND_DISK) if owned else batches
     try:
+        if kept.isEmpty():
+            return hist_path
         write_landing(kept.select(*cols, landing_batch_id().alias("batch_id")), landing)
         overwrite(latest_batch(kept, BATCH_ORDER, "response_id").select(*cols), staging)
         ensure_table(spark, hist_path, feed.schema)

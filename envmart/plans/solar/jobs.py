@@ -94,9 +94,12 @@ def land_and_load(spark: SparkSession, rows: DataFrame, landing: str, raw_path:
     header, binds fields by position to the declared types and fails on a
     line that does not fit.
     """
+    ensure_table(spark, raw_path, RAW_SCHEMA)
+    if rows.isEmpty():
+        return
     positional = rows.select("request_id", *[F.col(c).alias(f"c{i + 1}") for i, c in enumerate(COLUMNS)])
     (
-        positional.repartition("request_id")
+        positional.hint("rebalance", "request_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)
@@ -104,7 +107,6 @@ def land_and_load(spark: SparkSession, rows: DataFrame, landing: str, raw_path:
         .csv(landing)
     )
     loaded = read_csv_positional(spark, landing, StructType([*RAW_SCHEMA.fields, StructField("request_id", LongType())]))
-    ensure_table(spark, raw_path, RAW_SCHEMA)
     append(loaded.select(*COLUMNS), raw_path)
 
 

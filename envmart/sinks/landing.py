@@ -24,11 +24,12 @@ CSV_WRITE_OPTIONS = {
 def write_landing(df: DataFrame, root: str, batch_col: str = "batch_id") -> None:
     """Write ``df`` as CSV under ``root/<batch_col>=<value>/``, replacing only those batches.
 
-    Rows are clustered by batch first, so each batch lands as one file per
-    task that holds it instead of one file per task and batch.
+    Rows are clustered by batch first (a rebalance, which adaptive execution
+    splits when one batch is much larger than the rest), so a batch lands as
+    a few files instead of one file per task and batch.
     """
     (
-        df.repartition(batch_col)
+        df.hint("rebalance", batch_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)
