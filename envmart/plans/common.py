@@ -15,10 +15,10 @@ def read(spark: SparkSession, root: str, name: str, spread_by: str | None = None
     A feed stored as a few large row groups scans in a few tasks, and every
     narrow step after the scan (parsing, casting, dimension lookups) would run
     there too. When the scan has fewer partitions than the session's default
-    parallelism, the rows are rebalanced by ``spread_by`` first (adaptive
-    execution splits a partition that one hot value makes too large); the
-    shuffle output is reused by every branch of the plan that reads the feed.
-    A scan that is already wide is left alone.
+    parallelism, the rows are hash-partitioned by ``spread_by`` over the
+    session's cores first; the shuffle output is reused by every branch of the
+    plan that reads the feed. A scan that is already wide (any large input) is
+    left alone, so this never concentrates a large hot value.
     """
     df = read_table(spark, root, name)
     if spread_by is None:
@@ -26,7 +26,7 @@ def read(spark: SparkSession, root: str, name: str, spread_by: str | None = None
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.hint("rebalance", spread_by)
+    return df.repartition(cores, spread_by)
 
 
 def iso_dimension(metros: DataFrame) -> DataFrame:
