@@ -91,3 +91,11 @@ def test_xml_items_missing_and_empty_children(spark):
         ("10", None, "3", "0"),
         ("7", "0", None, None),
     ]
+
+
+def test_default_iso_dimension_matches_region_table(spark, data_root):
+    from envmart.dimensions import default_iso_dimension
+    from envmart.plans.common import iso_dimension
+
+    table = iso_dimension(spark.read.parquet(f"{data_root}/metros.parquet"))
+    assert sorted(map(tuple, default_iso_dimension(spark).collect())) == sorted(map(tuple, table.collect()))
