@@ -142,42 +142,52 @@ def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_by_metro(spark: SparkSession, root: str) -> DataFrame:
+    """Daily pollutant means per metro over the merged history."""
     return marts.rollup_by_metro(history(spark, root), _iso(spark, root), "day")
 
 
 def weekly_by_metro(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly (from Monday) pollutant means per metro over the merged history."""
     return marts.rollup_by_metro(history(spark, root), _iso(spark, root), "week")
 
 
 def monthly_by_metro(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pollutant means per metro over the merged history."""
     return marts.rollup_by_metro(history(spark, root), _iso(spark, root), "month")
 
 
 def hourly_metro_means(spark: SparkSession, root: str) -> DataFrame:
+    """Pollutant means per metro and hour over the merged history."""
     return marts.hourly_metro_means(history(spark, root), _iso(spark, root))
 
 
 def worst_hours_by_metro(spark: SparkSession, root: str) -> DataFrame:
+    """The five hours with the highest metro-mean PM10 per metro."""
     return marts.worst_hours(hourly_metro_means(spark, root))
 
 
 def exceedance_days_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Hours per station and day with PM10 or PM2.5 above the alert thresholds."""
     return marts.exceedance_days(history(spark, root))
 
 
 def station_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the expected hourly readings each station delivered."""
     return marts.station_completeness(history(spark, root))
 
 
 def station_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reading time per station, for a live map."""
     return marts.station_latest(history(spark, root))
 
 
 def conflicting_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Station-hours delivered more than once with differing readings, and the batch kept."""
     return marts.conflicting_redeliveries(cleaned(spark, root))
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records, missing-value marks and flagged readings per raw metro spelling and day."""
     return marts.feed_quality(read(spark, root, "air_feed", spread_by="response_id"))
 
 
@@ -190,8 +200,10 @@ def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_stations_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of reporting stations per metro and day."""
     return marts.distinct_stations_approx(cleaned(spark, root))
 
 
 def pm_percentiles_by_metro_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of PM10 and PM2.5 per metro and day."""
     return marts.pm_percentiles(history(spark, root))

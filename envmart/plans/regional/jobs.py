@@ -145,15 +145,18 @@ def lateness(air_feed: DataFrame, water_feed: DataFrame) -> DataFrame:
 
 
 def regional_daily_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ISO region and day with air, water and solar figures."""
     iso = iso_dimension(read(spark, root, "metros"))
     return regional_daily(air.history(spark, root), water.history(spark, root), solar.mart_table(spark, root), iso)
 
 
 def solar_vs_consumption_by_metro_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly solar generation against household electricity use per region."""
     return solar_vs_consumption(solar.mart_table(spark, root), electricity.mart_table(spark, root))
 
 
 def metro_vocabulary_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw metro spelling per feed with what it maps to."""
     return vocabulary_conform(
         spark,
         read(spark, root, "air_feed"),
@@ -165,8 +168,10 @@ def metro_vocabulary_conform(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    """The time window each water, industrial and solar run asked for."""
     return request_windows(read(spark, root, "water_feed"), read(spark, root, "plant_samples"), read(spark, root, "solar_responses"))
 
 
 def feed_lateness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery delay in whole hours for the air and water feeds."""
     return lateness(read(spark, root, "air_feed"), read(spark, root, "water_feed"))

@@ -148,6 +148,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded rows of every accepted answer, without writing anything."""
     payloads, metros = _inputs(spark, root)
     return decode(payloads, metros).select(*COLUMNS)
 
@@ -179,6 +180,7 @@ def idempotent_load_into(spark: SparkSession, rows: DataFrame, path: str) -> Non
 
 
 def idempotent_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every answer with an insert-only merge on (date, hour, metro)."""
     payloads, metros = _inputs(spark, root)
     path = table_path(new_workspace(spark, "solar_idempotent_load"), "solar_energy")
     idempotent_load_into(spark, decode(payloads, metros), path)
@@ -186,28 +188,34 @@ def idempotent_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_table(spark: SparkSession, root: str) -> DataFrame:
+    """The solar mart as a DataFrame (not published)."""
     return mart(raw_rows(spark, root), iso_dimension(read(spark, root, "metros")))
 
 
 def publish_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the solar rows with ISO codes, replacing the mart whole."""
     path = table_path(new_workspace(spark, "solar_generation_mart"), "solar_energy_with_isocode")
     publish(mart_table(spark, root), path)
     return spark.read.parquet(path)
 
 
 def rejected_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Answers rejected for region names outside the vocabulary."""
     payloads, metros = _inputs(spark, root)
     return rejected(payloads, metros)
 
 
 def daily_by_metro_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily generation per metro from the published mart."""
     return daily_by_metro(mart_table(spark, root))
 
 
 def peak_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hour with the highest mean generation per metro."""
     return peak_hour(mart_table(spark, root))
 
 
 def day_completeness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing or duplicated region-hours per loaded date."""
     return day_completeness(raw_rows(spark, root))
 

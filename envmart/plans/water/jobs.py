@@ -102,16 +102,20 @@ def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_by_metro(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tap-water quality means per metro over the merged history."""
     return marts.daily_by_metro(history(spark, root), _iso(spark, root))
 
 
 def ph_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    """Facility-hours whose pH lies outside the drinking-water range."""
     return marts.ph_out_of_range(history(spark, root))
 
 
 def facility_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reading time per facility, for a live map."""
     return marts.facility_latest(history(spark, root))
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, maintenance marks and missing values per address prefix and day."""
     return marts.feed_quality(read(spark, root, "water_feed", spread_by="response_id"))
