@@ -84,3 +84,21 @@ def test_stream_with_restarts_equals_batch_load(spark, data_root):
             assert "stop" in str(e)
     want = history_of(WATER_FEED, clean_water(feed))
     assert _bag(history_table(spark, paths, WATER_FEED), WATER_COLUMNS) == _bag(want, WATER_COLUMNS)
+
+
+def test_streamed_hourly_means_equal_batch_means(spark, data_root):
+    from envmart.plans.air import jobs as air
+    from envmart.streaming import jobs as stream_jobs
+
+    feed = spark.read.parquet(f"{data_root}/air_feed.parquet")
+    metros = spark.read.parquet(f"{data_root}/metros.parquet")
+    ws = new_workspace(spark, "test_stream_means")
+    paths = stream_jobs.paths_in(ws, table_path(ws, "inbox"), means=True)
+    # The test plays the upstream fetcher: four inbox files in fetch order.
+    ids = [r[0] for r in feed.select("response_id", "fetched_at").distinct().orderBy("fetched_at", "response_id").collect()]
+    step = max(1, len(ids) // 4 + 1)
+    for i in range(0, len(ids), step):
+        feed.where(F.col("response_id").isin(ids[i:i + step])).coalesce(1).write.mode("append").parquet(paths.inbox)
+    got = stream_jobs.air_ingest_with_hourly_means(spark, paths, feed.schema, metros, files_per_trigger=1)
+    want = air.hourly_metro_means(spark, data_root)
+    assert _bag(got, got.columns) == _bag(want, got.columns)
