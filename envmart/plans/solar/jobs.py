@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from envmart.functions.numbers import exact_mean, exact_sum
 from envmart.functions.time import hour_label, parse_compact_date
-from envmart.operators.aggregates import top_k_per_group
+from envmart.operators.aggregates import period_rollup, top_k_per_group
 from envmart.operators.joins import attach_iso, bounded_broadcast, new_rows
 from envmart.operators.merge import first_batch_rows
 from envmart.plans.common import iso_dimension, read
@@ -121,6 +121,12 @@ def daily_by_metro(mart_df: DataFrame) -> DataFrame:
     )
 
 
+def rollup_by_metro(mart_df: DataFrame, grain: str) -> DataFrame:
+    """Weekly (from Monday) or monthly generation per metro: sums of amgo and the hours they cover."""
+    out = period_rollup(mart_df, "date", grain, ["isocode", "metro"], sums=["amgo"], count_as="hours")
+    return out.select("isocode", "metro", grain, F.col("amgo").alias("generation"), "hours")
+
+
 def peak_hour(mart_df: DataFrame) -> DataFrame:
     """Hour label with the highest mean generation per metro; ties go to the smallest label."""
     means = mart_df.groupBy("metro", "hour").agg(exact_mean("amgo").alias("mean_amgo"), F.min("isocode").alias("isocode"))
@@ -210,6 +216,16 @@ def daily_by_metro_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_by_metro(mart_table(spark, root))
 
 
+def weekly_by_metro_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly generation per metro from the published mart."""
+    return rollup_by_metro(mart_table(spark, root), "week")
+
+
+def monthly_by_metro_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly generation per metro from the published mart."""
+    return rollup_by_metro(mart_table(spark, root), "month")
+
+
 def peak_hour_job(spark: SparkSession, root: str) -> DataFrame:
     """Hour with the highest mean generation per metro."""
     return peak_hour(mart_table(spark, root))

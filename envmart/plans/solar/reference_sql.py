@@ -67,3 +67,14 @@ SELECT request_id, logical_date,
   CASE WHEN bool_or(regionNm IS NULL) THEN list_prepend(NULL, list_sort(list(DISTINCT regionNm) FILTER (WHERE regionNm IS NOT NULL)))
        ELSE list_sort(list(DISTINCT regionNm)) END AS unknown_names
 FROM solar_mapped WHERE solar_name IS NULL GROUP BY request_id, logical_date"""
+
+
+def _solar_rollup(period_expr: str, name: str) -> str:
+    return f"""WITH {SOLAR_RAW_CTE}
+SELECT isocode, metro, {period_expr} AS {name}, CAST(SUM(CAST(amgo AS DECIMAL(38, 9))) AS DOUBLE) AS generation,
+       COUNT(*) AS hours
+FROM solar_mart GROUP BY 1, 2, 3"""
+
+
+SOLAR_WEEKLY_BY_METRO_SQL = _solar_rollup("CAST(date_trunc('week', date) AS DATE)", "week")
+SOLAR_MONTHLY_BY_METRO_SQL = _solar_rollup("CAST(date_trunc('month', date) AS DATE)", "month")

@@ -106,6 +106,16 @@ def daily_by_metro(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_by_metro(history(spark, root), _iso(spark, root))
 
 
+def weekly_by_metro(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly (from Monday) tap-water quality means per metro over the merged history."""
+    return marts.rollup_by_metro(history(spark, root), _iso(spark, root), "week")
+
+
+def monthly_by_metro(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly tap-water quality means per metro over the merged history."""
+    return marts.rollup_by_metro(history(spark, root), _iso(spark, root), "month")
+
+
 def ph_out_of_range(spark: SparkSession, root: str) -> DataFrame:
     """Facility-hours whose pH lies outside the drinking-water range."""
     return marts.ph_out_of_range(history(spark, root))

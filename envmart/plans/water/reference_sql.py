@@ -83,3 +83,16 @@ FROM (
   FROM (SELECT row_number() OVER () AS rid, * FROM water_feed) f
   JOIN (SELECT row_number() OVER () AS rid, datetime FROM water_clean) c USING (rid)
 ) GROUP BY 1, 2"""
+
+
+def _water_rollup(period_expr: str, name: str) -> str:
+    return f"""WITH {WATER_HISTORY_CTE}
+SELECT i.iso_code AS ISO_3166_2_CODE, split_part(h.facultyAddr, ' ', 1) AS metro, {period_expr} AS {name},
+       {_mean('cl')}, {_mean('pH')}, {_mean('tb')}, COUNT(*) AS readings
+FROM water_history h JOIN iso i ON i.metro = split_part(h.facultyAddr, ' ', 1)
+WHERE h.datetime IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+
+WATER_WEEKLY_BY_METRO_SQL = _water_rollup("CAST(date_trunc('week', CAST(h.datetime AS DATE)) AS DATE)", "week")
+WATER_MONTHLY_BY_METRO_SQL = _water_rollup("CAST(date_trunc('month', CAST(h.datetime AS DATE)) AS DATE)", "month")
