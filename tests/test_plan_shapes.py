@@ -27,3 +27,20 @@ def test_seven_day_filter_reaches_the_scan(spark, data_root, tmp_path):
 def test_history_merge_has_no_python(spark, data_root):
     plan = _plan(air.history(spark, data_root))
     assert "Python" not in plan
+
+
+def test_merge_aggregates_partially_before_the_shuffle(spark, data_root):
+    plan = _plan(air.history(spark, data_root))
+    partial = plan.find("partial_min(struct(fetched_at")
+    shuffle_by_key = plan.find("Exchange hashpartitioning(datetime")
+    assert partial > 0 and shuffle_by_key > 0
+    # In the plan text the operator above an exchange is printed first, so the
+    # partial aggregate appears after the shuffle it feeds.
+    assert partial > shuffle_by_key
+
+
+def test_top_k_limits_each_task_before_the_shuffle(spark, data_root):
+    from envmart.plans.energy import electricity
+
+    plan = _plan(electricity.city_top_usage_job(spark, data_root))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
