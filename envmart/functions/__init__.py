@@ -10,6 +10,8 @@ from envmart.functions.text import (
     address_metro,
     compact_month,
     dash_month,
+    lookup,
+    lookup_strict,
     split_district,
     year_month,
 )
@@ -31,6 +33,8 @@ __all__ = [
     "exact_sum",
     "hour_label",
     "look_back",
+    "lookup",
+    "lookup_strict",
     "parse_compact_date",
     "parse_compact_hour",
     "parse_hour24",

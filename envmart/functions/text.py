@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,21 @@ def split_district(c: Column | str) -> tuple[Column, Column]:
     """
     parts = F.split(col(c), " ", 2)
     return F.get(parts, 0), F.get(parts, 1)
+
+
+def lookup(c: Column | str, mapping: Mapping[str, object]) -> Column:
+    """Map text through a literal dictionary; unknown text and NULL give NULL.
+
+    For small vocabularies known in code. Vocabularies that live in tables are
+    joined instead (see ``plans.common.map_metro``).
+    """
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    return F.try_element_at(F.create_map(*pairs), col(c))
+
+
+def lookup_strict(c: Column | str, mapping: Mapping[str, object], what: str = "value") -> Column:
+    """Like ``lookup``, but text outside the dictionary raises an error; NULL stays NULL."""
+    c = col(c)
+    found = lookup(c, mapping)
+    failure = F.raise_error(F.concat(F.lit(f"unknown {what}: "), c))
+    return F.when(c.isNull() | found.isNotNull(), found).otherwise(failure)

@@ -82,3 +82,16 @@ def test_seoul_wall_clock_ignores_session_zone(spark):
 def test_hours_between_floors_negative_values(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 5, 0), dt.datetime(2024, 1, 1, 4, 30))], "a timestamp_ntz, b timestamp_ntz")
     assert df.select(hours_between("a", "b")).first()[0] == -1
+
+
+def test_literal_lookups(spark):
+    from envmart.functions import lookup, lookup_strict
+
+    names = {"서울": "서울특별시", "강원": "강원특별자치도"}
+    df = spark.createDataFrame([("서울",), ("전국",), (None,)], "v string")
+    assert [r[0] for r in df.select(lookup("v", names)).collect()] == ["서울특별시", None, None]
+    codes = {"대전시": 25000, "서울시": 11000}
+    ok = spark.createDataFrame([("대전시",), (None,)], "v string").select(lookup_strict("v", codes, "region"))
+    assert [r[0] for r in ok.collect()] == [25000, None]
+    with pytest.raises(Exception):
+        spark.createDataFrame([("없는시",)], "v string").select(lookup_strict("v", codes, "region")).collect()
