@@ -80,3 +80,17 @@ def look_back(c: Column | str, n: int, unit: str) -> Column:
         return F.add_months(c, -n)
     return F.timestamp_add(unit, F.lit(-n), c)
 
+
+
+def wall_clock_literal(value):
+    """A literal for a value read back from a wall-clock column.
+
+    A naive ``datetime`` becomes a ``TIMESTAMP_NTZ`` literal, so comparing it
+    with a wall-clock column involves no time zone; other values pass to
+    ``lit`` unchanged.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime) and value.tzinfo is None:
+        return F.expr(f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S.%f}'")
+    return F.lit(value)

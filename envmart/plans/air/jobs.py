@@ -74,7 +74,7 @@ def load(spark: SparkSession, root: str) -> DataFrame:
     """Decode, clean and merge every air response into the insert-only history."""
     ws = new_workspace(spark, "air_quality_load")
     hist_path = load_batches(spark, cleaned(spark, root), ws)
-    return spark.read.parquet(hist_path).select(*COLUMNS)
+    return AIR_FEED.read_history(spark, hist_path).select(*COLUMNS)
 
 
 def landing_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +127,9 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     current_path = table_path(workspace, "air_quality_current_by_metro_runs")
     publish(stacked, current_path)
 
-    as_of = hourly.as_of_newest(batches).scalar()
-    recent = spark.read.parquet(hist_path).where(F.to_date("datetime") > F.date_sub(as_of, 7))
+    as_of = hourly.as_of_newest(batches).first()[0]
+    first_day = F.date_sub(F.lit(as_of), 6)
+    recent = AIR_FEED.read_history(spark, hist_path).where((F.col(hourly.DAY) >= first_day) & (F.to_date("datetime") >= first_day))
     seven = attach_iso(recent, iso, "inner").select(*COLUMNS, marts.CODE).orderBy("datetime")
     publish(seven, table_path(workspace, "air_quality_total_by_metro"))
     batches.unpersist()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from envmart.functions.time import seoul_wall_clock
 from envmart.operators.merge import first_batch_rows, latest_batch
@@ -22,6 +22,8 @@ from envmart.sinks.tables import ensure_table, merge_insert_only, overwrite
 from envmart.workspace import table_path
 
 BATCH_ORDER = ["fetched_at", "response_id"]
+#: History tables are partitioned by the calendar date of the reading.
+DAY = "day"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,19 @@ class HourlyFeed:
     def staging(self) -> str:
         return f"{self.table}_tmp"
 
+    @property
+    def table_schema(self) -> StructType:
+        """The history table's schema: the columns plus the ``day`` partition."""
+        return StructType([*self.schema.fields, StructField(DAY, DateType())])
+
+    def with_day(self, rows: DataFrame) -> DataFrame:
+        """The history columns of ``rows`` plus ``day``, the calendar date of the reading."""
+        return rows.select(*self.columns, F.to_date(self.keys[0]).alias(DAY))
+
+    def read_history(self, spark: SparkSession, path: str) -> DataFrame:
+        """The history table at ``path`` (``day`` included), also while it is empty."""
+        return spark.read.schema(self.table_schema).parquet(path)
+
 
 def landing_batch_id(fetched_at: str = "fetched_at"):
     """Landing batch name: the Seoul fetch hour as ``yyyy-MM-dd_HH``."""
@@ -69,14 +84,20 @@ def load_batches(spark: SparkSession, feed: HourlyFeed, batches: DataFrame, work
             return hist_path
         write_landing(kept.select(*cols, landing_batch_id().alias("batch_id")), landing)
         overwrite(latest_batch(kept, BATCH_ORDER, "response_id").select(*cols), staging)
-        ensure_table(spark, hist_path, feed.schema)
-        merge_insert_only(spark, history_of(feed, kept).select(*cols), hist_path, list(feed.keys), time_key=feed.keys[0])
+        merge_into_history(spark, feed, history_of(feed, kept), hist_path)
     finally:
         if owned:
             kept.unpersist()
     return hist_path
 
 
+def merge_into_history(spark: SparkSession, feed: HourlyFeed, rows: DataFrame, hist_path: str) -> None:
+    """Insert-only merge of already ordered rows into the day-partitioned history table."""
+    ensure_table(spark, hist_path, feed.table_schema, [DAY])
+    merge_insert_only(spark, feed.with_day(rows), hist_path, list(feed.keys), partition_by=[DAY],
+                      time_key=feed.keys[0], day_partition=DAY)
+
+
 def as_of_newest(batches: DataFrame) -> DataFrame:
     """One-row table with the Seoul date of the newest batch's fetch, as ``as_of``."""
     newest = batches.agg(F.max(F.struct(*BATCH_ORDER)).alias("b"))

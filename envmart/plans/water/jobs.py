@@ -14,7 +14,7 @@ from envmart.plans import hourly
 from envmart.plans.common import iso_dimension, read
 from envmart.plans.water import marts
 from envmart.plans.water.clean import COLUMNS, WATER_FEED, clean_water, with_metro
-from envmart.sinks.tables import ensure_table, merge_insert_only, publish
+from envmart.sinks.tables import publish
 from envmart.workspace import new_workspace, table_path
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 28)
@@ -37,7 +37,7 @@ def load(spark: SparkSession, root: str) -> DataFrame:
     """Decode, clean and merge every water response into the insert-only history."""
     ws = new_workspace(spark, "water_pollutants_load")
     path = hourly.load_batches(spark, WATER_FEED, cleaned(spark, root), ws)
-    return spark.read.parquet(path).select(*COLUMNS)
+    return WATER_FEED.read_history(spark, path).select(*COLUMNS)
 
 
 def backfill_into(spark: SparkSession, batches: DataFrame, hist_path: str) -> None:
@@ -46,15 +46,14 @@ def backfill_into(spark: SparkSession, batches: DataFrame, hist_path: str) -> No
     Equals merging them one by one in batch order; splitting the pending
     batches into several runs taken in order gives the same table.
     """
-    ensure_table(spark, hist_path, WATER_FEED.schema)
-    merge_insert_only(spark, hourly.history_of(WATER_FEED, batches).select(*COLUMNS), hist_path, list(WATER_FEED.keys))
+    hourly.merge_into_history(spark, WATER_FEED, hourly.history_of(WATER_FEED, batches), hist_path)
 
 
 def backfill(spark: SparkSession, root: str) -> DataFrame:
     """Replay every pending water response into an empty history in one pass."""
     path = table_path(new_workspace(spark, "water_backfill"), WATER_FEED.table)
     backfill_into(spark, cleaned(spark, root), path)
-    return spark.read.parquet(path).select(*COLUMNS)
+    return WATER_FEED.read_history(spark, path).select(*COLUMNS)
 
 
 def current_by_metro(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
@@ -87,8 +86,9 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     current_path = table_path(workspace, "hourly_water_pollutants_current_runs")
     publish(stacked, current_path)
 
-    as_of = hourly.as_of_newest(batches).scalar()
-    recent = spark.read.parquet(hist_path).where(F.to_date("datetime") > F.date_sub(as_of, 7))
+    as_of = hourly.as_of_newest(batches).first()[0]
+    first_day = F.date_sub(F.lit(as_of), 6)
+    recent = WATER_FEED.read_history(spark, hist_path).where((F.col(hourly.DAY) >= first_day) & (F.to_date("datetime") >= first_day))
     seven = attach_iso(with_metro(recent), iso, "inner").select(*marts.TOTAL_COLUMNS).orderBy("datetime")
     publish(seven, table_path(workspace, "hourly_water_pollutants_total_by_metro"))
     batches.unpersist()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from envmart.functions.time import wall_clock_literal
 from envmart.operators.joins import new_rows
 
 
@@ -28,9 +29,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet table stored at ``path``."""
-    return spark.read.parquet(path)
+def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet table stored at ``path``; with ``schema``, also when it holds no rows yet."""
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -54,35 +55,40 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     w.parquet(path)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
-    """Create an empty table with declared columns if none exists. True when created."""
-    if _exists(spark, path):
-        return False
-    empty = spark.createDataFrame([], schema)
-    w = empty.write.mode("errorifexists")
+def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty table with declared columns unless something is already stored at ``path``."""
+    w = spark.createDataFrame([], schema).write.mode("ignore")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return True
 
 
-def ensure_table_like(spark: SparkSession, path: str, df: DataFrame, partition_by: Sequence[str] = ()) -> bool:
-    """Create an empty table with the schema of ``df`` if none exists (``WHERE FALSE``)."""
-    return ensure_table(spark, path, df.schema, partition_by)
+def ensure_table_like(spark: SparkSession, path: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty table with the schema of ``df`` unless one exists (``WHERE FALSE``)."""
+    ensure_table(spark, path, df.schema, partition_by)
 
 
 def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                      partition_by: Sequence[str] = (), time_key: str | None = None) -> None:
+                      partition_by: Sequence[str] = (), time_key: str | None = None,
+                      day_partition: str | None = None) -> None:
     """Insert the batch rows whose key is absent from the table at ``path``.
 
     Never updates: the first write of a key wins. NULL keys never match and
-    in-batch repeats are all inserted. The table is created if absent. With
-    ``time_key`` (a key column), the history scan is bounded to the batch's
-    range of that column, which Parquet statistics turn into skipped files.
+    in-batch repeats are all inserted. The table is created if absent.
+
+    With ``time_key`` (a key column) the history scan is bounded to the
+    batch's range of that column: Parquet statistics skip other files, and
+    when the table is partitioned by the calendar date of ``time_key``
+    (``day_partition``) only the partitions of the batch's days are listed.
     """
     ensure_table_like(spark, path, batch, partition_by)
-    history = spark.read.parquet(path)
+    history = spark.read.schema(batch.schema).parquet(path)
     if time_key is not None:
         lo, hi = batch.agg(F.min(time_key), F.max(time_key)).first()
-        history = history.where(F.col(time_key).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False))
+        if lo is None:
+            history = history.where(F.lit(False))
+        else:
+            history = history.where(F.col(time_key).between(wall_clock_literal(lo), wall_clock_literal(hi)))
+            if day_partition is not None:
+                history = history.where(F.col(day_partition).between(F.lit(lo.date()), F.lit(hi.date())))
     append(new_rows(batch, history, keys), path, partition_by)

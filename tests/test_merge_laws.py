@@ -4,11 +4,10 @@ import pyspark.sql.functions as F
 
 from envmart.plans.air.clean import COLUMNS as AIR_COLUMNS
 from envmart.plans.air.jobs import AIR_FEED, cleaned as air_cleaned, load_batches
-from envmart.plans.hourly import history_of
+from envmart.plans.hourly import history_of, merge_into_history
 from envmart.plans.solar import jobs as solar
 from envmart.plans.water import jobs as water
 from envmart.plans.water.clean import COLUMNS as WATER_COLUMNS, WATER_FEED, clean_water
-from envmart.sinks.tables import merge_insert_only
 from envmart.streaming import IngestPaths, history_table, ingest
 from envmart.workspace import new_workspace, table_path
 
@@ -23,9 +22,9 @@ def test_merging_again_adds_only_null_key_rows(spark, data_root):
     ws = new_workspace(spark, "test_rerun")
     batches = air_cleaned(spark, data_root)
     path = load_batches(spark, batches, ws)
-    first = spark.read.parquet(path).count()
-    merge_insert_only(spark, history_of(AIR_FEED, batches).select(*AIR_COLUMNS), path, list(AIR_FEED.keys))
-    second = spark.read.parquet(path).count()
+    first = AIR_FEED.read_history(spark, path).count()
+    merge_into_history(spark, AIR_FEED, history_of(AIR_FEED, batches), path)
+    second = AIR_FEED.read_history(spark, path).count()
     null_keys = history_of(AIR_FEED, batches).where(F.col("datetime").isNull() | F.col("stationCode").isNull()).count()
     assert second - first == null_keys
 
@@ -38,7 +37,7 @@ def test_backfill_split_into_runs_equals_one_run(spark, data_root):
     water.backfill_into(spark, batches, one)
     water.backfill_into(spark, batches.where(F.col("response_id") <= cut), two)
     water.backfill_into(spark, batches.where(F.col("response_id") > cut), two)
-    assert _bag(spark.read.parquet(one), WATER_COLUMNS) == _bag(spark.read.parquet(two), WATER_COLUMNS)
+    assert _bag(WATER_FEED.read_history(spark, one), WATER_COLUMNS) == _bag(WATER_FEED.read_history(spark, two), WATER_COLUMNS)
 
 
 def test_solar_idempotent_load_twice_is_unchanged(spark, data_root):

@@ -44,3 +44,18 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, data_root):
 
     plan = _plan(electricity.city_top_usage_job(spark, data_root))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_history_reads_prune_day_partitions(spark, data_root):
+    import pyspark.sql.functions as F
+
+    from envmart.plans import hourly
+    from envmart.plans.water.clean import WATER_FEED, clean_water
+    from envmart.workspace import new_workspace, table_path
+
+    feed = spark.read.parquet(f"{data_root}/water_feed.parquet")
+    path = table_path(new_workspace(spark, "test_pruning"), "history")
+    hourly.merge_into_history(spark, WATER_FEED, hourly.history_of(WATER_FEED, clean_water(feed)), path)
+    recent = WATER_FEED.read_history(spark, path).where(F.col(hourly.DAY) >= F.lit("2024-01-22").cast("date"))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
