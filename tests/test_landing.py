@@ -38,3 +38,15 @@ def test_positional_load_binds_by_position_and_fails_on_bad_lines(spark, tmp_pat
     bad.write_text("c1,c2,c3,c4\n01:00:00,not-a-date,x,11000\n", encoding="utf-8")
     with pytest.raises(Exception):
         read_csv_positional(spark, str(bad), schema).collect()
+
+
+def test_large_batch_is_split_over_several_files(spark):
+    import os
+
+    path = table_path(new_workspace(spark, "test_landing_split"), "landing")
+    rows = [(f"station {i}", float(i), "2024-01-01_01") for i in range(40)] + [("small", 1.0, "2024-01-01_02")]
+    write_landing(spark.createDataFrame(rows, SCHEMA), path, rows_per_file=10)
+    local = path.replace("file:", "")
+    files = [f for f in os.listdir(os.path.join(local, "batch_id=2024-01-01_01")) if f.endswith(".csv")]
+    assert len(files) > 1
+    assert sorted(tuple(r) for r in read_csv(spark, path, SCHEMA).collect()) == sorted(rows)
