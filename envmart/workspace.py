@@ -3,11 +3,13 @@
 Jobs that land files or maintain tables need a folder every executor can
 reach. The cluster names one in ``spark.checkpoint.dir`` (or through
 ``SparkContext.setCheckpointDir``); every run takes a fresh sub-folder of it,
-so runs never overwrite or delete each other's output.
+so runs never overwrite or delete each other's output. A session with a ``local``
+master may leave the setting out: it gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,9 @@ def shared_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call "
