@@ -8,12 +8,31 @@ next one starts, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from envmart.llm.decontamination import with_leaks
+from envmart.llm.language_id import UNKNOWN, identified, train
 from envmart.llm.mixing import mixed
+from envmart.llm.near_duplicates import deduplicated
 from envmart.llm.sharding import sharded
 from envmart.llm.storage import stored, table
 
 
+def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents without text in any known language."""
+    return identified(docs, train(docs)).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+
+
+def deduplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each group with at least 80 % common five-word shingles."""
+    return deduplicated(docs)
+
+
+def decontaminate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark."""
+    return with_leaks(docs, table(spark, root, "benchmark")).filter(F.size("leaks") == 0).select(*docs.columns)
+
+
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or thin out each source to its target weight."""
     return mixed(docs)
@@ -25,6 +44,9 @@ def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES = [
+    ("identify language", identify_language),
+    ("deduplicate", deduplicate),
+    ("decontaminate", decontaminate),
     ("mix sources", mix),
     ("shard", shard),
 ]
