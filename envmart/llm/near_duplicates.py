@@ -1,8 +1,9 @@
 """Exact join of documents whose sets of word shingles are nearly equal, by Jaccard similarity.
 
 Documents with equal sets form a class, and only one of each class is compared. Shingles have
-a global order, rare ones first. Two similar sets share one of their first few shingles,
-so clusters of classes that are connected by such shingles hold every link.
+a global order, rare ones first. Two similar sets share one of their first few shingles, and
+their sketches of 128 bits differ in few bits. Clusters of classes that are connected in both
+ways hold every link: a similar pair fails the sketches with a chance below 1e-12.
 Inside a cluster the classes are dealt into blocks by size, and signature trees over the
 blocks are joined: a node holds the size range and the OR of the bitmaps of what is
 below it, and a pair of nodes is left when its possible overlap is too small. Bitmaps have one
@@ -35,6 +36,8 @@ from envmart.llm.words import mix, shingle_sets, slices
 CELLS = 1 << 20
 #: Cells in a row while the table is summed.
 ROW = 1 << 12
+#: Texts with a common first shingle that are compared by sketches; more go to one cluster unseen.
+SKETCHED = 4096
 #: Texts in a block.
 BLOCK = 256
 #: Children of a tree node.
@@ -75,27 +78,56 @@ def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
     return levels
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """128 bits: the shingles fall into as many bins, and each bin gives one bit of its smallest shingle."""
+    bins = (shingles >> np.uint64(57)).astype(np.int64)
+    firsts = np.flatnonzero(np.diff(bins, prepend=-1))
+    bits = np.zeros(128, np.uint8)
+    bits[bins[firsts]] = (shingles[firsts] & np.uint64(1)).astype(np.uint8)
+    return np.packbits(bits).view(np.int64)
+
+
+def _spanning(pairs: tuple[np.ndarray, np.ndarray], n: int) -> list[tuple[int, int]]:
+    """Those of the pairs of numbers below ``n`` that join two groups not yet connected."""
+    parent = list(range(n))
+
+    def top(k: int) -> int:
+        while parent[k] != k:
+            parent[k] = k = parent[parent[k]]
+        return k
+
+    links = []
+    for a, b in zip(*(p.tolist() for p in pairs)):
+        x, y = top(a), top(b)
+        if x != y:
+            parent[x] = y
+            links.append((a, b))
+    return links
+
+
 def shingled(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document ``n_shingles``, ``set_id`` and the ``first`` shingles, one of which any similar set shares."""
+    """For each document ``n_shingles``, ``set_id``, a ``sketch`` and the ``first`` shingles, one of which similar sets share."""
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                sizes, names, firsts = [], [], []
+                sizes, names, firsts, sketches = [], [], [], []
                 for own in shingle_sets(part.column("text"), width):
                     sizes.append(len(own))
                     names.append(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+                    sketches.append(_sketch(own).tobytes())
                     order = np.argsort(levels.value[_cells(own)], kind="stable")
                     firsts.append(own[order[: len(own) - -(-percent * len(own) // 100) + 1]].view(np.int64))
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"),
                     "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(np.array(names, np.uint64).view(np.int64)),
+                    "sketch": pa.array(sketches, pa.binary()),
                     "first": pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate(firsts)),
                 })
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    return texts.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, first array<long>")
+    return texts.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary, first array<long>")
 
 
 class SignatureTree:
@@ -167,20 +199,51 @@ def spanning_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], p
     else:
         a, b = SignatureTree(bitmaps[:cut], sizes[:cut]).join(SignatureTree(bitmaps[cut:], sizes[cut:]), percent)
         pairs = a, b + cut
-    parent = list(range(len(ids)))
+    return [(int(ids[a]), int(ids[b])) for a, b in _spanning(pairs, len(ids))]
 
-    def top(k: int) -> int:
-        while parent[k] != k:
-            parent[k] = k = parent[parent[k]]
-        return k
 
-    links = []
-    for a, b in zip(*(p.tolist() for p in pairs)):
-        x, y = top(a), top(b)
-        if x != y:
-            parent[x] = y
-            links.append((int(ids[a]), int(ids[b])))
-    return links
+def _runs(batches: Iterator[pa.RecordBatch], key: str, columns: list[str]) -> Iterator[list[tuple]]:
+    """The rows of each key, from rows sorted by it; keys with a single row are left out."""
+    now, rows = None, []
+    for batch in batches:
+        for value, *row in zip(*(batch.column(c).to_pylist() for c in (key, *columns))):
+            if value != now:
+                if len(rows) > 1:
+                    yield rows
+                now, rows = value, []
+            rows.append(row)
+    if len(rows) > 1:
+        yield rows
+
+
+def _link_table(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all classes with a common first shingle and like sketches."""
+    differing = (100 - percent) / 200  # chance of a different bit
+    most = 128 * differing + 8.5 * (128 * differing * (1 - differing)) ** 0.5 + 1
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = []
+        for rows in _runs(batches, "shingle", ["set_id", "sketch"]):
+            ids = [i for i, _ in rows]
+            if len(rows) > SKETCHED:
+                links += [(ids[0], i) for i in ids[1:]]
+            else:
+                bits = np.frombuffer(b"".join(s for _, s in rows), np.uint64).reshape(-1, 2)
+                far = sum(np.bitwise_count(bits[:, None, k] ^ bits[None, :, k]).astype(np.int16) for k in (0, 1))
+                links += [(ids[a], ids[b]) for a, b in _spanning(np.nonzero(np.triu(far <= most, 1)), len(ids))]
+            if len(links) > 10_000:
+                yield _link_table(links)
+                links = []
+        yield _link_table(links)
+
+    firsts = classes.select("set_id", F.explode("first").alias("shingle"))
+    shared = firsts.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
+    met = firsts.join(shared.select("shingle"), "shingle").join(classes.select("set_id", "sketch"), "set_id")
+    return met.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(link, "a long, b long")
 
 
 def _block_pairs(clusters: DataFrame, percent: int) -> DataFrame:
@@ -219,13 +282,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     """Links between different sets: ``a`` and ``b``, enough to connect all that are similar."""
     classes = stored(
         sets.filter("n_shingles > 0").groupBy("set_id", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "text_hash", "first")).alias("one")).select("set_id", "n_shingles", "one.*"), "classes",
+        .agg(F.min(F.struct("doc_id", "text_hash", "sketch", "first")).alias("one")).select("set_id", "n_shingles", "one.*"), "classes",
     )
-    shared = classes.select("set_id", F.explode("first").alias("shingle"))
-    leaders = shared.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).filter("a < last")
-    edges = shared.join(leaders, "shingle").filter("a != set_id").select("a", F.col("set_id").alias("b"))
-    clusters = connected(edges).withColumnRenamed("node", "set_id")
-    members = stored(clusters.join(classes.drop("first"), "set_id"), "clusters")
+    clusters = connected(candidate_links(classes, percent)).withColumnRenamed("node", "set_id")
+    members = stored(clusters.join(classes.drop("first", "sketch"), "set_id"), "clusters")
     visits = stored(_block_pairs(members, percent), "visits")
     texts = docs.select(F.col("doc_id").cast("long").alias("_doc_id"), "text", F.xxhash64("text").alias("_text_hash"))
     texts = visits.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")))
@@ -247,22 +307,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, rows = None, []
-
-        def links() -> pa.RecordBatch:
+        for rows in _runs(batches, "group", ["set_id", "side", "shingles"]):
             ids, sides, found = zip(*rows)
-            pairs = spanning_links(np.array(ids), np.array(sides), [np.frombuffer(s, np.uint64) for s in found], percent)
-            return pa.record_batch({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
-
-        for batch in batches:
-            for now, *row in zip(*(batch.column(c).to_pylist() for c in ("group", "set_id", "side", "shingles"))):
-                if now != group and len(rows) > 1:
-                    yield links()
-                if now != group:
-                    group, rows = now, []
-                rows.append(row)
-        if len(rows) > 1:
-            yield links()
+            yield _link_table(spanning_links(np.array(ids), np.array(sides), [np.frombuffer(s, np.uint64) for s in found], percent))
 
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long")
 
@@ -278,7 +325,7 @@ def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     named = stored(smallest.join(roots, "set_id", "left").withColumn("component", F.coalesce("root", "set_id")).drop("root"), "named")
     joined = named.filter("component_id is not null").groupBy("component").agg(F.min("component_id").alias("least"))
     names = stored(named.join(joined, "component", "left").select("set_id", "component", F.col("least").alias("component_id")), "names")
-    found = sets.drop("first").filter("n_shingles > 0").join(names, "set_id")
+    found = sets.drop("first", "sketch").filter("n_shingles > 0").join(names, "set_id")
     alone = sets.filter("n_shingles = 0").withColumns({"component": F.lit(0).cast("long"), "component_id": F.col("doc_id")})
     columns = ["doc_id", "text_hash", "n_shingles", "component", "component_id"]
     return found.select(*columns).union(alone.select(*columns))
