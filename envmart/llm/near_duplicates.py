@@ -36,6 +36,8 @@ from envmart.llm.words import mix, shingle_sets, slices
 CELLS = 1 << 20
 #: Cells in a row while the table is summed.
 ROW = 1 << 12
+#: Bits of the filter for texts that take part in clusters; a power of two.
+FILTER_BITS = 1 << 25
 #: Texts with a common first shingle that are compared by sketches; more go to one cluster unseen.
 SKETCHED = 4096
 #: Texts in a block.
@@ -278,6 +280,36 @@ def _block_pairs(clusters: DataFrame, percent: int) -> DataFrame:
     )).select("root", "set_id", "doc_id", "text_hash", "pairs")
 
 
+def _hash_filter(hashes: DataFrame) -> np.ndarray:
+    """Bits of a fixed number, set for the cells that the one column of ``hashes`` falls into."""
+    width = FILTER_BITS // 8 // ROW
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            bits[_filter_cells(batch.column(0))] = True
+        packed = np.packbits(bits).reshape(ROW, width)
+        rows = np.flatnonzero(packed.any(1))
+        yield pa.record_batch({"row": pa.array(rows.astype(np.int32)), "bits": pa.array([packed[k].tobytes() for k in rows], pa.binary())})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, bits in zip(batch.column("row").to_pylist(), batch.column("bits")):
+                total[row] = total.get(row, np.uint8(0)) | np.frombuffer(bits.as_py(), np.uint8)
+        yield pa.record_batch({"row": pa.array(list(total), pa.int32()), "bits": pa.array([t.tobytes() for t in total.values()], pa.binary())})
+
+    schema = "row int, bits binary"
+    packed = np.zeros((ROW, width), np.uint8)
+    for row in hashes.mapInArrow(mark, schema).repartition("row").mapInArrow(merge, schema).collect():  # of fixed size
+        packed[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return packed.ravel()
+
+
+def _filter_cells(hashes: pa.Array) -> np.ndarray:
+    return (hashes.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(65 - FILTER_BITS.bit_length())).astype(np.int64)
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between different sets: ``a`` and ``b``, enough to connect all that are similar."""
     classes = stored(
@@ -287,21 +319,22 @@ def similar_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     clusters = connected(candidate_links(classes, percent)).withColumnRenamed("node", "set_id")
     members = stored(clusters.join(classes.drop("first", "sketch"), "set_id"), "clusters")
     visits = stored(_block_pairs(members, percent), "visits")
-    texts = docs.select(F.col("doc_id").cast("long").alias("_doc_id"), "text", F.xxhash64("text").alias("_text_hash"))
-    texts = visits.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")))
+    bits = docs.sparkSession.sparkContext.broadcast(_hash_filter(visits.select("text_hash")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shingles of the texts that may be wanted; all others end here."""
         for batch in batches:
-            for part in slices(batch):
-                own = list(shingle_sets(part.column("text"), width))
-                found = pa.array([s.tobytes() for s in own], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in ("root", "set_id", "pairs")] + [found],
-                                                 ["root", "set_id", "pairs", "shingles"])
+            cells = _filter_cells(batch.column("_text_hash"))
+            wanted = (bits.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1
+            for part in slices(batch.filter(pa.array(wanted.astype(bool)))):
+                found = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), width)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("_doc_id"), part.column("_text_hash"), found],
+                                                 ["_doc_id", "_text_hash", "shingles"])
 
-    pair = "struct<at:struct<step:int,low:int,high:int,up:int>,side:int>"
+    texts = docs.select(F.col("doc_id").cast("long").alias("_doc_id"), "text", F.xxhash64("text").alias("_text_hash"))
+    shingles = texts.mapInArrow(with_sets, "_doc_id long, _text_hash long, shingles binary")
     dealt = (
-        texts.select("root", "set_id", F.col("pairs").cast(f"array<{pair}>").alias("pairs"), "text")
-        .mapInArrow(with_sets, f"root long, set_id long, pairs array<{pair}>, shingles binary")
+        visits.join(shingles, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")))
         .select("set_id", "shingles", F.explode("pairs").alias("pair"), "root")
         .select("set_id", "shingles", "pair.side", F.xxhash64("root", "pair.at").alias("group"))
     )
