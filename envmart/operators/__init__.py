@@ -21,7 +21,6 @@ from envmart.operators.joins import (
     attach_district,
     attach_iso,
     attach_plant,
-    bounded_broadcast,
     new_rows,
     plant_dimension,
 )
@@ -31,7 +30,6 @@ __all__ = [
     "attach_district",
     "attach_iso",
     "attach_plant",
-    "bounded_broadcast",
     "conform",
     "decode_item_columns",
     "drop_columns",

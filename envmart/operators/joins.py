@@ -1,9 +1,8 @@
 """Equi-joins against dimensions and the anti join behind insert-only merges.
 
-Dimensions (regions, districts, plants) are small by nature, but nothing is
-broadcast on faith: ``bounded_broadcast`` checks the row count against a cap
-first (reading at most cap + 1 rows) and otherwise leaves the join to the
-planner, which falls back to a shuffle join.
+Dimensions (regions, districts, plants) are small by nature, so the planner
+broadcasts them by their size in bytes; one that outgrows its threshold is
+joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -13,15 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_ROW_CAP = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_CAP) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def iso_lookup(iso: DataFrame, code_name: str = "ISO_3166_2_CODE") -> DataFrame:
     """(metro, code) pairs from an ISO dimension, one row per metro."""
@@ -35,7 +25,7 @@ def attach_iso(df: DataFrame, iso: DataFrame, how: str = "inner", code_name: str
     ``how="inner"`` drops NULL and unknown metros (the seven-day and current
     marts); ``how="left"`` keeps them with a NULL code (the energy marts).
     """
-    look = bounded_broadcast(iso_lookup(iso, code_name).withColumnRenamed("metro", "__metro"))
+    look = iso_lookup(iso, code_name).withColumnRenamed("metro", "__metro")
     out = df.join(look, df[metro_col] == look["__metro"], how)
     return out.drop("__metro")
 
@@ -43,7 +33,6 @@ def attach_iso(df: DataFrame, iso: DataFrame, how: str = "inner", code_name: str
 def attach_district(df: DataFrame, districts: DataFrame, code_col: str = "district_code") -> DataFrame:
     """Add the legal district name by code; every fact row is kept."""
     d = districts.select(F.col("code").alias("__code"), F.col("name").alias("district_name")).dropDuplicates(["__code"])
-    d = bounded_broadcast(d)
     return df.join(d, df[code_col] == d["__code"], "left").drop("__code")
 
 
@@ -55,7 +44,7 @@ def plant_dimension(plants: DataFrame, addresses: DataFrame) -> DataFrame:
     and the duplicate name are not carried.
     """
     a = addresses.select(F.col("plant_name"), "address", "add_code")
-    out = plants.join(bounded_broadcast(a), plants["fltpltnm"] == a["plant_name"], "inner")
+    out = plants.join(a, plants["fltpltnm"] == a["plant_name"], "inner")
     return out.select("fltplt", "fltpltnm", "address", "add_code")
 
 
@@ -67,7 +56,6 @@ def attach_plant(readings: DataFrame, plants: DataFrame, code_col: str = "fcode"
     readings.
     """
     p = plants.select("fltplt", "fltpltnm", "address", "add_code").distinct()
-    p = bounded_broadcast(p)
     return readings.join(p, readings[code_col] == p["fltplt"], "inner")
 
 

@@ -5,28 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envmart.operators.joins import bounded_broadcast
 from envmart.sources.tables import read_table
 
 
-def read(spark: SparkSession, root: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """Feed table ``name``; ``spread_by`` evens out a scan narrower than the cluster.
-
-    A feed stored as a few large row groups scans in a few tasks, and every
-    narrow step after the scan (parsing, casting, dimension lookups) would run
-    there too. When the scan has fewer partitions than the session's default
-    parallelism, the rows are hash-partitioned by ``spread_by`` over the
-    session's cores first; the shuffle output is reused by every branch of the
-    plan that reads the feed. A scan that is already wide (any large input) is
-    left alone, so this never concentrates a large hot value.
-    """
-    df = read_table(spark, root, name)
-    if spread_by is None:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, spread_by)
+def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Feed table ``name`` of the folder ``root``."""
+    return read_table(spark, root, name)
 
 
 def iso_dimension(metros: DataFrame) -> DataFrame:
@@ -45,7 +29,7 @@ def vocabulary(metros: DataFrame, spelling_col: str, as_name: str) -> DataFrame:
         .groupBy(F.col(spelling_col).alias(as_name))
         .agg(F.min("metro").alias("metro"))
     )
-    return bounded_broadcast(v)
+    return v
 
 
 def map_metro(df: DataFrame, metros: DataFrame, raw_col: str, spelling_col: str) -> DataFrame:

@@ -9,6 +9,8 @@ same date.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -16,7 +18,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from envmart.functions.numbers import exact_mean, exact_sum
 from envmart.functions.time import hour_label, parse_compact_date
 from envmart.operators.aggregates import period_rollup, top_k_per_group
-from envmart.operators.joins import attach_iso, bounded_broadcast, new_rows
+from envmart.operators.joins import attach_iso, new_rows
 from envmart.operators.merge import first_batch_rows
 from envmart.plans.common import iso_dimension, read
 from envmart.sinks.landing import CSV_WRITE_OPTIONS
@@ -52,7 +54,7 @@ def _vocabulary(metros: DataFrame) -> DataFrame:
     v = metros.where(F.col("solar_name").isNotNull()).groupBy(F.col("solar_name").alias("__name")).agg(
         F.min("metro").alias("__metro"), F.min("solar_code").alias("__code")
     )
-    return bounded_broadcast(v)
+    return v
 
 
 def _mapped(recs: DataFrame, metros: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def decode(payloads: DataFrame, metros: DataFrame) -> DataFrame:
 
 
 def land_and_load(spark: SparkSession, rows: DataFrame, landing: str, raw_path: str) -> None:
-    """Land accepted rows as header CSV per run, then append them to the raw table by position.
+    """Land accepted rows as header CSV in a folder for this run, then append them to the raw table by position.
 
     The landing header names differ from the table's; the load skips the
     header, binds fields by position to the declared types and fails on a
@@ -97,6 +99,7 @@ def land_and_load(spark: SparkSession, rows: DataFrame, landing: str, raw_path:
     ensure_table(spark, raw_path, RAW_SCHEMA)
     if rows.isEmpty():
         return
+    landing = f"{landing}/run={uuid.uuid4().hex}"
     positional = rows.select("request_id", *[F.col(c).alias(f"c{i + 1}") for i, c in enumerate(COLUMNS)])
     (
         positional.hint("rebalance", "request_id")

@@ -8,9 +8,7 @@ batch again replaces that batch's folder only (dynamic partition overwrite).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from envmart.operators.joins import bounded_broadcast
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -24,28 +22,14 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-#: Rows per landing file before a batch is split over several writers.
-ROWS_PER_FILE = 1_000_000
-
-
-def write_landing(df: DataFrame, root: str, batch_col: str = "batch_id", rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_landing(df: DataFrame, root: str, batch_col: str = "batch_id") -> None:
     """Write ``df`` as CSV under ``root/<batch_col>=<value>/``, replacing only those batches.
 
-    Rows are clustered by batch over a fixed number of writers, so a batch
-    lands as one file. A batch larger than ``rows_per_file`` is split into
-    ``ceil(rows / rows_per_file)`` parts by a hash of its rows, so one huge
-    batch is written by several tasks instead of one. The per-batch row
-    counts are one small aggregate (broadcast only behind a size check).
+    Rows are rebalanced by batch, so a batch lands in few files and one much larger than
+    the rest is split over several writers by its size.
     """
-    spark = df.sparkSession
-    sizes = bounded_broadcast(df.groupBy(batch_col).agg(F.count(F.lit(1)).alias("__rows")))
-    parts = F.ceil(F.col("__rows") / F.lit(rows_per_file)).cast("long")
-    salted = df.join(sizes, batch_col).withColumn("__part", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), parts))
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        salted.repartition(writers, batch_col, "__part")
-        .drop("__rows", "__part")
-        .select(*[F.col(f"`{c}`") for c in df.columns])
+        df.hint("rebalance", batch_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 #: Matches one ``<item>`` element with its content, or an empty ``<item/>``.
-ITEM_ELEMENT = r"(?s)<item(?:\s[^>]*)?(?:/>|>.*?</item>)"
+ITEM_ELEMENT = r"(?s)<item(?:\s[^>]*)?/>|<item(?:\s[^>]*)?>.*?</item>"
 
 
 def text_schema(fields: Sequence[str]) -> StructType:

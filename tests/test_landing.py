@@ -41,12 +41,14 @@ def test_positional_load_binds_by_position_and_fails_on_bad_lines(spark, tmp_pat
 
 
 def test_large_batch_is_split_over_several_files(spark):
-    import os
-
     path = table_path(new_workspace(spark, "test_landing_split"), "landing")
-    rows = [(f"station {i}", float(i), "2024-01-01_01") for i in range(40)] + [("small", 1.0, "2024-01-01_02")]
-    write_landing(spark.createDataFrame(rows, SCHEMA), path, rows_per_file=10)
-    local = path.replace("file:", "")
-    files = [f for f in os.listdir(os.path.join(local, "batch_id=2024-01-01_01")) if f.endswith(".csv")]
-    assert len(files) > 1
+    rows = [(f"station {i}", float(i), "2024-01-01_01") for i in range(20_000)] + [("small", 1.0, "2024-01-01_02")]
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "16k")
+    try:
+        write_landing(spark.createDataFrame(rows, SCHEMA).repartition(8), path)
+    finally:
+        spark.conf.unset(size)
+    files = read_csv(spark, path, SCHEMA).where("batch_id = '2024-01-01_01'").select("_metadata.file_name").distinct()
+    assert files.count() > 1
     assert sorted(tuple(r) for r in read_csv(spark, path, SCHEMA).collect()) == sorted(rows)
