@@ -89,7 +89,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, block: int = BLOCK, qu
     schema = "width int, ids binary, vectors binary, cells binary"
     alike = Window.partitionBy("v").orderBy("id")
     kept = vectors.withColumn("_at", F.row_number().over(alike)).filter(F.col("_at") <= k + 1).drop("_at")
-    stored_blocks = stored(kept.select("id", "v").mapInArrow(lambda b: _packed(b, block), schema), "vector_blocks")
+    # Full blocks: each returns k rows for a query, so many small ones would return many more rows.
+    full = kept.select("id", "v").repartition(max(1, -(-vectors.count() // block)))
+    stored_blocks = stored(full.mapInArrow(lambda b: _packed(b, block), schema), "vector_blocks")
     asking = vectors.filter(is_query).select("id", "v")
     asked = stored(
         asking.repartition(max(1, -(-asking.count() // queries))).mapInArrow(lambda b: _packed(b, queries), schema)
