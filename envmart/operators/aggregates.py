@@ -65,6 +65,9 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def order_by_time(df: DataFrame, col: str = "datetime") -> DataFrame:
-    """Ascending time order for marts that are read in time order."""
-    return df.orderBy(F.col(col).asc())
+def order_by_time(df: DataFrame, *within: str, col: str = "datetime") -> DataFrame:
+    """Ascending time order for marts that are read in time order.
+
+    ``within`` orders the rows of one time, which lets the sort spread them over tasks.
+    """
+    return df.orderBy(col, *within)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from envmart.operators.aggregates import order_by_time
 from envmart.operators.joins import attach_iso
 from envmart.operators.merge import latest_batch
 from envmart.plans import hourly
@@ -105,7 +106,7 @@ def total_by_metro(spark: SparkSession, root: str, as_of: _dt.date | str = DEFAU
     mart = marts.total_by_metro(history(spark, root), _iso(spark, root), as_of)
     path = table_path(new_workspace(spark, "air_quality_total_by_metro"), "air_quality_total_by_metro")
     publish(mart, path)
-    return spark.read.parquet(path).orderBy("datetime")
+    return order_by_time(spark.read.parquet(path), "stationCode")
 
 
 def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, workspace: str) -> DataFrame:
@@ -130,7 +131,7 @@ def refresh_batches(spark: SparkSession, batches: DataFrame, iso: DataFrame, wor
     as_of = hourly.as_of_newest(batches).first()[0]
     first_day = F.date_sub(F.lit(as_of), 6)
     recent = AIR_FEED.read_history(spark, hist_path).where((F.col(hourly.DAY) >= first_day) & (F.to_date("datetime") >= first_day))
-    seven = attach_iso(recent, iso, "inner").select(*COLUMNS, marts.CODE).orderBy("datetime")
+    seven = order_by_time(attach_iso(recent, iso, "inner").select(*COLUMNS, marts.CODE), "stationCode")
     publish(seven, table_path(workspace, "air_quality_total_by_metro"))
     batches.unpersist()
     return spark.read.parquet(current_path)

@@ -45,7 +45,7 @@ def total_by_metro(hist: DataFrame, iso: DataFrame, as_of: _dt.date | str) -> Da
     """Station rows of the seven days up to ``as_of`` (and any later day), with ISO codes, by time."""
     recent = trailing_days(hist.select(*COLUMNS), "datetime", as_of, 7)
     tagged = attach_iso(recent, iso, "inner").select(*COLUMNS, CODE)
-    return order_by_time(tagged, "datetime")
+    return order_by_time(tagged, "stationCode")
 
 
 def hourly_metro_means(hist: DataFrame, iso: DataFrame) -> DataFrame:

@@ -85,18 +85,22 @@ def load_batches(spark: SparkSession, feed: HourlyFeed, batches: DataFrame, work
             return hist_path
         write_landing(kept.select(*cols, landing_batch_id().alias("batch_id")), landing)
         overwrite(latest_batch(kept, BATCH_ORDER, "response_id").select(*cols), staging)
-        merge_into_history(spark, feed, history_of(feed, kept), hist_path)
+        merge_into_history(spark, feed, history_of(feed, kept), hist_path, span_of=kept)
     finally:
         if owned:
             kept.unpersist()
     return hist_path
 
 
-def merge_into_history(spark: SparkSession, feed: HourlyFeed, rows: DataFrame, hist_path: str) -> None:
-    """Insert-only merge of already ordered rows into the day-partitioned history table."""
+def merge_into_history(spark: SparkSession, feed: HourlyFeed, rows: DataFrame, hist_path: str,
+                       span_of: DataFrame | None = None) -> None:
+    """Insert-only merge of already ordered rows into the day-partitioned history table.
+
+    ``span_of`` may name cheaper rows with the same range of times.
+    """
     ensure_table(spark, hist_path, feed.table_schema, [DAY])
     merge_insert_only(spark, feed.with_day(rows), hist_path, list(feed.keys), partition_by=[DAY],
-                      time_key=feed.keys[0], day_partition=DAY)
+                      time_key=feed.keys[0], day_partition=DAY, span_of=span_of)
 
 
 def as_of_newest(batches: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Landing files: one header CSV folder per batch.
 
-``NULL`` is written as an empty field and text is written untrimmed, so a
+``NULL`` is written as an empty field, empty text as a quoted one, and text untrimmed, so a
 read with ``sources.csv.CSV_READ_OPTIONS`` gives back the same rows. Writing a
 batch again replaces that batch's folder only (dynamic partition overwrite).
 """

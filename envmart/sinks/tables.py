@@ -70,7 +70,7 @@ def ensure_table_like(spark: SparkSession, path: str, df: DataFrame, partition_b
 
 def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                       partition_by: Sequence[str] = (), time_key: str | None = None,
-                      day_partition: str | None = None) -> None:
+                      day_partition: str | None = None, span_of: DataFrame | None = None) -> None:
     """Insert the batch rows whose key is absent from the table at ``path``.
 
     Never updates: the first write of a key wins. NULL keys never match and
@@ -80,15 +80,19 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, keys: Se
     batch's range of that column: Parquet statistics skip other files, and
     when the table is partitioned by the calendar date of ``time_key``
     (``day_partition``) only the partitions of the batch's days are listed.
+    ``span_of`` may name cheaper rows with the same range, such as the ones
+    the batch was selected from. Rows are rebalanced by ``partition_by``, so
+    each partition gets files by its size, not one from every task.
     """
     ensure_table_like(spark, path, batch, partition_by)
     history = spark.read.schema(batch.schema).parquet(path)
     if time_key is not None:
-        lo, hi = batch.agg(F.min(time_key), F.max(time_key)).first()
+        lo, hi = (batch if span_of is None else span_of).agg(F.min(time_key), F.max(time_key)).first()
         if lo is None:
             history = history.where(F.lit(False))
         else:
             history = history.where(F.col(time_key).between(wall_clock_literal(lo), wall_clock_literal(hi)))
             if day_partition is not None:
                 history = history.where(F.col(day_partition).between(F.lit(lo.date()), F.lit(hi.date())))
-    append(new_rows(batch, history, keys), path, partition_by)
+    fresh = new_rows(batch, history, keys)
+    append(fresh.hint("rebalance", *partition_by) if partition_by else fresh, path, partition_by)

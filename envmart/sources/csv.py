@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-#: Options that read back exactly what ``sinks.landing`` writes.
+#: Options that read back exactly what ``sinks.landing`` writes: an empty field is NULL, a quoted
+#: one is empty text. Spark names both by the text it reads them as, so NULL needs one of its own.
 CSV_READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "multiLine": "true",
 }

@@ -18,12 +18,13 @@ SCHEMA = StructType([
 
 def test_rerun_replaces_only_its_own_batch_and_keeps_text(spark):
     path = table_path(new_workspace(spark, "test_landing"), "landing")
-    first = [("  서울 측정소, 앞 ", 1.5, "2024-01-01_01"), (None, None, "2024-01-01_01"), ("부산", 2.0, "2024-01-01_02")]
+    first = [("  서울 측정소, 앞 ", 1.5, "2024-01-01_01"), (None, None, "2024-01-01_01"), ("부산", 2.0, "2024-01-01_02"),
+             ("", 4.0, "2024-01-01_01"), (None, 5.0, "2024-01-01_01")]
     write_landing(spark.createDataFrame(first, SCHEMA), path)
     write_landing(spark.createDataFrame([("대구", 3.0, "2024-01-01_02")], SCHEMA), path)
     got = sorted((tuple(r) for r in read_csv(spark, path, SCHEMA).collect()), key=repr)
     assert got == sorted([("  서울 측정소, 앞 ", 1.5, "2024-01-01_01"), (None, None, "2024-01-01_01"),
-                          ("대구", 3.0, "2024-01-01_02")], key=repr)
+                          ("", 4.0, "2024-01-01_01"), (None, 5.0, "2024-01-01_01"), ("대구", 3.0, "2024-01-01_02")], key=repr)
 
 
 def test_positional_load_binds_by_position_and_fails_on_bad_lines(spark, tmp_path):

@@ -4,6 +4,7 @@ import pyspark.sql.functions as F
 
 from envmart.plans.air.clean import COLUMNS as AIR_COLUMNS
 from envmart.plans.air.jobs import AIR_FEED, cleaned as air_cleaned, load_batches
+from envmart.plans import hourly
 from envmart.plans.hourly import history_of, merge_into_history
 from envmart.plans.solar import jobs as solar
 from envmart.plans.water import jobs as water
@@ -64,8 +65,9 @@ def test_stream_with_restarts_equals_batch_load(spark, data_root):
     for i in range(0, len(ids), step):
         part = feed.where(F.col("response_id").isin(ids[i:i + step])).coalesce(1)
         part.write.mode("append").parquet(paths.inbox)
-    # Re-deliver one response in a later file: it must add nothing.
-    feed.where(F.col("response_id") == ids[0]).coalesce(1).write.mode("append").parquet(paths.inbox)
+    # Re-deliver one response in a later file: the stream must do what a batch load of both copies does.
+    again = feed.where(F.col("response_id") == ids[0])
+    again.coalesce(1).write.mode("append").parquet(paths.inbox)
 
     stops = {(1, "history"), (3, "applied")}
     seen = set()
@@ -81,7 +83,7 @@ def test_stream_with_restarts_equals_batch_load(spark, data_root):
             break
         except Exception as e:
             assert "stop" in str(e)
-    want = history_of(WATER_FEED, clean_water(feed))
+    want = history_of(WATER_FEED, clean_water(feed.unionByName(again)))
     assert _bag(history_table(spark, paths, WATER_FEED), WATER_COLUMNS) == _bag(want, WATER_COLUMNS)
 
 
@@ -101,3 +103,46 @@ def test_streamed_hourly_means_equal_batch_means(spark, data_root):
     got = stream_jobs.air_ingest_with_hourly_means(spark, paths, feed.schema, metros, files_per_trigger=1)
     want = air.hourly_metro_means(spark, data_root)
     assert _bag(got, got.columns) == _bag(want, got.columns)
+
+
+def test_response_split_over_files_keeps_every_row(spark, data_root):
+    feed = spark.read.parquet(f"{data_root}/water_feed.parquet")
+    ids = [r[0] for r in feed.select("response_id", "fetched_at").distinct().orderBy("fetched_at", "response_id").limit(2).collect()]
+    ws = new_workspace(spark, "test_split_response")
+    paths = IngestPaths(table_path(ws, "inbox"), table_path(ws, "history"), table_path(ws, "applied"), table_path(ws, "ckpt"))
+    first = feed.where(F.col("response_id") == ids[0]).collect()
+    later = feed.where(F.col("response_id") == ids[1]).collect()
+    # Made-up delivery: the first response comes in two files that share a row, the second one in between.
+    parts = [first[: len(first) // 2 + 1], later, first[len(first) // 2:]]
+    for rows in parts:
+        spark.createDataFrame(rows, feed.schema).coalesce(1).write.mode("append").parquet(paths.inbox)
+    ingest(spark, WATER_FEED, feed.schema, clean_water, paths, files_per_trigger=1)
+    got = _bag(history_table(spark, paths, WATER_FEED), WATER_COLUMNS)
+    delivered = clean_water(spark.createDataFrame([r for rows in parts for r in rows], feed.schema))
+    assert got == _bag(history_of(WATER_FEED, delivered), WATER_COLUMNS)
+    assert sum(got.values()) >= len(first) + 1
+
+
+def test_water_stream_publishes_both_marts(spark, data_root):
+    from envmart.plans.common import iso_dimension
+    from envmart.streaming import jobs as stream_jobs
+
+    feed = spark.read.parquet(f"{data_root}/water_feed.parquet")
+    metros = spark.read.parquet(f"{data_root}/metros.parquet")
+    ws = new_workspace(spark, "test_water_marts")
+    paths = stream_jobs.paths_in(ws, table_path(ws, "inbox"))
+    feed.coalesce(1).write.parquet(paths.inbox)
+    got = stream_jobs.water_ingest_and_republish(spark, paths, feed.schema, metros, ws)
+    assert _bag(got, got.columns) == _bag(water.current_by_metro(spark, data_root), got.columns)
+    total = spark.read.parquet(table_path(ws, "hourly_water_pollutants_total_by_metro"))
+    as_of = hourly.as_of_newest(clean_water(feed)).first()[0]
+    want = water.marts.total_by_metro(water.history(spark, data_root), iso_dimension(metros), as_of)
+    assert _bag(total, total.columns) == _bag(want, total.columns)
+
+
+def test_history_files_follow_data_not_tasks(spark, data_root):
+    path = table_path(new_workspace(spark, "test_files"), "history")
+    rows = water.cleaned(spark, data_root).repartition(16)
+    merge_into_history(spark, WATER_FEED, history_of(WATER_FEED, rows), path)
+    written = WATER_FEED.read_history(spark, path).select("day", "_metadata.file_path").distinct()
+    assert written.groupBy("day").count().agg(F.max("count")).first()[0] == 1

@@ -99,3 +99,17 @@ def test_default_iso_dimension_matches_region_table(spark, data_root):
 
     table = iso_dimension(spark.read.parquet(f"{data_root}/metros.parquet"))
     assert sorted(map(tuple, default_iso_dimension(spark).collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_bill_attempts_after_the_third_do_not_count(spark):
+    from envmart.plans.energy.bill import decode, fetch_outcomes
+
+    # Made-up answers for the test: three failures, then a good answer that comes too late.
+    good = "<r><item><elect>5</elect></item></r>"
+    rows = [("202301", 1, k, 500, "text/html", "") for k in (1, 2, 3)] + [("202301", 1, 4, 200, "application/xml", good)]
+    rows += [("202301", 2, 1, 500, "text/html", ""), ("202301", 2, 2, 200, "application/xml", good)]
+    attempts = spark.createDataFrame(
+        rows, "year_month string, district_code long, attempt int, status int, content_type string, body string")
+    assert [tuple(r)[:3] for r in decode(attempts).collect()] == [("202301", 2, 5)]
+    counted = {r["district_code"]: (r["attempts"], r["ok"], r["final_status"]) for r in fetch_outcomes(attempts).collect()}
+    assert counted == {1: (3, False, 500), 2: (2, True, 200)}
