@@ -146,3 +146,14 @@ def test_history_files_follow_data_not_tasks(spark, data_root):
     merge_into_history(spark, WATER_FEED, history_of(WATER_FEED, rows), path)
     written = WATER_FEED.read_history(spark, path).select("day", "_metadata.file_path").distinct()
     assert written.groupBy("day").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_stream_without_rows_leaves_an_empty_mart(spark, data_root):
+    from envmart.streaming import jobs as stream_jobs
+
+    feed = spark.read.parquet(f"{data_root}/water_feed.parquet").limit(0)
+    ws = new_workspace(spark, "test_empty_stream")
+    paths = stream_jobs.paths_in(ws, table_path(ws, "inbox"))
+    feed.write.parquet(paths.inbox)
+    metros = spark.read.parquet(f"{data_root}/metros.parquet")
+    assert stream_jobs.water_ingest_and_republish(spark, paths, feed.schema, metros, ws).isEmpty()
