@@ -59,17 +59,19 @@ def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for part in slices(batch):
-                found = list(shingle_sets(part.column("text"), width))
-                total += np.bincount(_cells(np.concatenate(found)), minlength=CELLS)
-        rows = np.flatnonzero(total.reshape(-1, ROW).any(1))
-        yield pa.record_batch({"row": pa.array(rows.astype(np.int32)),
-                               "counts": pa.array([total[k * ROW : (k + 1) * ROW].tobytes() for k in rows.tolist()], pa.binary())})
+                own = np.concatenate(list(shingle_sets(part.column("text"), width)))
+                total += np.bincount(_cells(own), minlength=CELLS)
+        found = total.reshape(-1, ROW)
+        rows = np.flatnonzero(found.any(1))
+        # Each row travels in the narrowest integers that hold it.
+        narrow = [found[k].astype(np.min_scalar_type(found[k].max())).tobytes() for k in rows]
+        yield pa.record_batch({"row": pa.array(rows.astype(np.int32)), "counts": pa.array(narrow, pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts")):
-                total[row] = total.get(row, 0) + np.frombuffer(counts.as_py(), np.int64)
+            for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts").to_pylist()):
+                total[row] = total.get(row, 0) + np.frombuffer(counts, f"u{len(counts) // ROW}").astype(np.int64)
         levels = [np.ceil(4 * np.log2(t + 1)).astype(np.uint8).tobytes() for t in total.values()]
         yield pa.record_batch({"row": pa.array(list(total), pa.int32()), "levels": pa.array(levels, pa.binary())})
 
@@ -242,10 +244,10 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
                 links = []
         yield _link_table(links)
 
-    firsts = classes.select("set_id", F.explode("first").alias("shingle"))
-    shared = firsts.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
-    met = firsts.join(shared.select("shingle"), "shingle").join(classes.select("set_id", "sketch"), "set_id")
-    return met.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(link, "a long, b long")
+    firsts = classes.select("set_id", "sketch", F.explode("first").alias("shingle"))
+    # One shuffle serves both: the count leaves out shingles of a single text, and its rows arrive sorted.
+    met = firsts.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).filter("n > 1")
+    return met.drop("n").mapInArrow(link, "a long, b long")
 
 
 def _block_pairs(clusters: DataFrame, percent: int) -> DataFrame:
