@@ -29,7 +29,9 @@ from envmart.llm.words import chain, slices, word_hashes
 BACKOFF = 0.9
 #: Bytes of text in a chunk, and for each part of the n-gram table.
 CHUNK_BYTES = 4 << 20
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
+#: Distinct words that a task gathers before it passes them on.
+GATHERED = 1 << 20
 START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25)
 
 
@@ -46,14 +48,23 @@ def _bigrams(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return states, chain([states, tokens])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then all second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def _from_planes(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte by byte, which compress well."""
-    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Sorted keys as differences."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_from_planes(packed, np.uint64), dtype=np.uint64)
 
 
 def _by_part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -64,26 +75,30 @@ def _by_part(keys: np.ndarray, parts: int) -> np.ndarray:
 def vocabulary(docs: DataFrame, parts: int) -> tuple[int, int]:
     """Number of tokens and of distinct tokens in all texts of ``docs``."""
 
+    def by_part(keys: np.ndarray, n: int) -> pa.RecordBatch:
+        at = _by_part(keys, parts)
+        return pa.record_batch({
+            "part": pa.array(range(parts), pa.int32()), "n": pa.array([n] + [0] * (parts - 1), pa.int64()),
+            "keys": pa.array([_pack(keys[a:b]) for a, b in zip(at, at[1:])], pa.binary()),
+        })
+
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = np.empty(0, np.uint64), 0
         for batch in batches:
             for texts in slices(batch):
                 tokens, _ = _tokens(texts.column("text"))
-                keys = np.unique(tokens)
-                at = _by_part(keys, parts)
-                yield pa.record_batch({
-                    "part": pa.array(range(parts), pa.int32()), "n": pa.array([len(tokens)] + [0] * (parts - 1), pa.int64()),
-                    "keys": pa.array([_pack(keys[a:b]) for a, b in zip(at, at[1:])], pa.binary()),
-                })
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, known = 0, np.empty(0, np.uint64)
-        for batch in batches:
-            total += sum(batch.column("n").to_pylist())
-            known = np.unique(np.concatenate([known, *(_unpack(k.as_py()) for k in batch.column("keys"))]))
-        yield pa.record_batch({"n": pa.array([total]), "distinct": pa.array([len(known)])})
-
-    found = docs.select("text").mapInArrow(distinct, "part int, n long, keys binary").repartition("part")
-    sums = found.mapInArrow(count, "n long, distinct long").agg(F.sum("n"), F.sum("distinct")).first()
+                keys, n = np.union1d(keys, tokens), n + len(tokens)
+                if len(keys) > GATHERED:
+                    yield by_part(keys, n)
+                    keys, n = keys[:0], 0
+        yield by_part(keys, n)
+
+    def count(part: pa.Table) -> pa.Table:
+        known = np.unique(np.concatenate([_unpack(k.as_py()) for k in part.column("keys")]))
+        return pa.table({"n": pa.array([sum(part.column("n").to_pylist())], pa.int64()), "distinct": pa.array([len(known)], pa.int64())})
+
+    found = docs.select("text").mapInArrow(distinct, "part int, n long, keys binary")
+    sums = found.groupBy("part").applyInArrow(count, "n long, distinct long").agg(F.sum("n"), F.sum("distinct")).first()
     return sums[0] or 0, sums[1] or 0
 
 
@@ -136,7 +151,7 @@ def scored(docs: DataFrame, trains: Column) -> DataFrame:
             at = _by_part(keys, parts)
             for part in np.flatnonzero(np.diff(at)).tolist():
                 own = slice(at[part], at[part + 1])
-                for name, value in zip(rows, (part, chunk.column("chunk")[0].as_py(), kind, _pack(keys[own]), counts[own].tobytes())):
+                for name, value in zip(rows, (part, chunk.column("chunk")[0].as_py(), kind, _pack(keys[own]), _planes(counts[own]))):
                     rows[name].append(value)
         return pa.table(rows, pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
@@ -149,10 +164,10 @@ def scored(docs: DataFrame, trains: Column) -> DataFrame:
                 keys = [_unpack(part.column("keys")[k].as_py()) for k in rows]
                 ends = np.cumsum([len(k) for k in keys])
                 place = np.unique(np.concatenate(keys), return_inverse=True)[1]
-                counts = np.frombuffer(b"".join(part.column("counts")[k].as_py() for k in rows), np.int32)
+                counts = np.concatenate([_from_planes(part.column("counts")[k].as_py(), np.int32) for k in rows])
                 total = np.bincount(place, counts)[place].astype(np.int64)
                 for k, own in zip(rows, np.split(total, ends[:-1])):
-                    answers[k] = own.tobytes()
+                    answers[k] = _planes(own)
         return part.set_column(4, "counts", pa.array(answers, pa.binary())).select(["chunk", "kind", "part", "counts"])
 
     def read(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -160,7 +175,7 @@ def scored(docs: DataFrame, trains: Column) -> DataFrame:
         tokens, offsets = _tokens(texts)
         found = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
         kinds = found.column("kind").to_numpy()
-        counts = [np.frombuffer(b"".join(found.column("counts")[k].as_py() for k in np.flatnonzero(kinds == kind).tolist()), np.int64)
+        counts = [np.concatenate([_from_planes(found.column("counts")[k].as_py(), np.int64) for k in np.flatnonzero(kinds == kind).tolist()])
                   for kind in (0, 1)]
         model = BackoffAutomaton(np.unique(np.append(tokens, END)), counts[0], np.unique(_bigrams(tokens, offsets)[1]), counts[1], n, distinct)
         known, base, score = model.read(tokens, offsets)
