@@ -1,6 +1,6 @@
 """DataFrame -> DataFrame steps. None of them performs I/O or collects data."""
 
-from envmart.operators.aggregates import mean_by, order_by_time, period_rollup, top_k_per_group
+from envmart.operators.aggregates import latest_by, mean_by, order_by_time, period_rollup, top_k_per_group
 from envmart.operators.columns import (
     conform,
     decode_item_columns,
@@ -37,6 +37,7 @@ __all__ = [
     "exclude_rollup_codes",
     "first_batch_rows",
     "latest_batch",
+    "latest_by",
     "mean_by",
     "move_first",
     "new_rows",

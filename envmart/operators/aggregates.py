@@ -65,6 +65,18 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def latest_by(rows: DataFrame, key: str, readings: Sequence[str]) -> DataFrame:
+    """Per ``key`` the latest ``datetime``, the rows at that time and the smallest of each reading among them.
+
+    Rows are summed up by key and time first, so they are read once and only counts are compared.
+    """
+    at = rows.where(F.col(key).isNotNull()).groupBy(key, "datetime").agg(
+        F.count(F.lit(1)).alias("rows_at_latest"), *[F.min(c).alias(c) for c in readings]
+    )
+    newest = F.max_by(F.struct("rows_at_latest", *readings), "datetime")
+    return at.groupBy(key).agg(F.max("datetime").alias("latest"), newest.alias("__newest")).select(key, "latest", "__newest.*")
+
+
 def order_by_time(df: DataFrame, *within: str, col: str = "datetime") -> DataFrame:
     """Ascending time order for marts that are read in time order.
 

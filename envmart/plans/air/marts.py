@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envmart.functions.time import parse_hour24
-from envmart.operators.aggregates import mean_by, order_by_time, period_rollup, top_k_per_group
+from envmart.operators.aggregates import latest_by, mean_by, order_by_time, period_rollup, top_k_per_group
 from envmart.operators.filters import require_time, trailing_days
 from envmart.operators.joins import attach_iso
 from envmart.operators.merge import first_batch_rows
@@ -106,15 +106,7 @@ def station_completeness(hist: DataFrame, start: _dt.datetime = SPAN_START, end:
 
 def station_latest(hist: DataFrame) -> DataFrame:
     """Latest reading time per station, the rows at that time and a reading from them."""
-    h = require_time(hist)
-    latest = h.groupBy("stationCode").agg(F.max("datetime").alias("latest"))
-    at = h.join(latest, (h["stationCode"] == latest["stationCode"]) & (h["datetime"] == latest["latest"]), "left_semi")
-    return at.groupBy("stationCode").agg(
-        F.max("datetime").alias("latest"),
-        F.count(F.lit(1)).alias("rows_at_latest"),
-        F.min("metro").alias("metro"),
-        F.min("pm10").alias("pm10"),
-    )
+    return latest_by(require_time(hist), "stationCode", ["metro", "pm10"])
 
 
 def conflicting_redeliveries(cleaned: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from envmart.operators import first_batch_rows, mean_by, new_rows, trailing_days
+from envmart.operators import first_batch_rows, latest_by, mean_by, new_rows, trailing_days
 from envmart.sources import expand_pages, json_items, xml_items
 from envmart.sources.envelopes import xml_parses
 
@@ -113,3 +113,13 @@ def test_bill_attempts_after_the_third_do_not_count(spark):
     assert [tuple(r)[:3] for r in decode(attempts).collect()] == [("202301", 2, 5)]
     counted = {r["district_code"]: (r["attempts"], r["ok"], r["final_status"]) for r in fetch_outcomes(attempts).collect()}
     assert counted == {1: (3, False, 500), 2: (2, True, 200)}
+
+
+def test_latest_reading_of_each_station(spark):
+    early, late = "2024-01-01 01:00:00", "2024-01-01 02:00:00"
+    rows = [("a", early, 1.0), ("a", late, 5.0), ("a", late, 4.0), ("b", early, None), (None, late, 9.0)]
+    df = spark.createDataFrame(rows, "station string, at string, pm10 double").selectExpr(
+        "station", "cast(at as timestamp_ntz) as datetime", "pm10"
+    )
+    got = {tuple(r) for r in latest_by(df, "station", ["pm10"]).selectExpr("station", "string(latest)", "rows_at_latest", "pm10").collect()}
+    assert got == {("a", late, 2, 4.0), ("b", early, 1, None)}

@@ -35,10 +35,19 @@ CASES = [
     (air.conflicting_redeliveries, air_sql.AIR_CONFLICTING_REDELIVERIES_SQL),
     (air.rejected_rows, air_sql.AIR_REJECTED_ROWS_SQL),
     (air.station_completeness, air_sql.AIR_STATION_COMPLETENESS_SQL),
+    (air.station_latest, air_sql.AIR_STATION_LATEST_SQL),
+    (air.exceedance_days_by_station, air_sql.AIR_EXCEEDANCE_DAYS_BY_STATION_SQL),
+    (air.feed_quality_report, air_sql.AIR_FEED_QUALITY_REPORT_SQL),
+    (air.monthly_by_metro, air_sql.AIR_MONTHLY_BY_METRO_SQL),
     (water.load, water_sql.WATER_POLLUTANTS_LOAD_SQL),
     (water.current_by_metro, water_sql.WATER_POLLUTANTS_CURRENT_BY_METRO_SQL),
     (water.total_by_metro, water_sql.WATER_POLLUTANTS_TOTAL_BY_METRO_SQL),
     (water.feed_quality_report, water_sql.WATER_FEED_QUALITY_REPORT_SQL),
+    (water.facility_latest, water_sql.WATER_FACILITY_LATEST_SQL),
+    (water.ph_out_of_range, water_sql.WATER_PH_OUT_OF_RANGE_SQL),
+    (water.daily_by_metro, water_sql.WATER_DAILY_BY_METRO_SQL),
+    (water.hourly_refresh, water_sql.WATER_HOURLY_REFRESH_SQL),
+    (water.backfill, water_sql.WATER_BACKFILL_SQL),
     (electricity.load, energy_sql.ELECTRICITY_CONSUMPTION_LOAD_SQL),
     (electricity.publish_mart, energy_sql.ELECTRICITY_CONSUMPTION_MART_SQL),
     (electricity.month_over_month_job, energy_sql.ELECTRICITY_MONTH_OVER_MONTH_SQL),
@@ -51,6 +60,8 @@ CASES = [
     (solar.load, solar_sql.SOLAR_GENERATION_LOAD_SQL),
     (solar.idempotent_load, solar_sql.SOLAR_IDEMPOTENT_LOAD_SQL),
     (solar.peak_hour_job, solar_sql.SOLAR_PEAK_HOUR_BY_METRO_SQL),
+    (solar.day_completeness_job, solar_sql.SOLAR_DAY_COMPLETENESS_SQL),
+    (solar.publish_mart, solar_sql.SOLAR_GENERATION_MART_SQL),
     (solar.rejected_batches, solar_sql.SOLAR_REJECTED_BATCHES_SQL),
     (industrial.plants_dimension_job, industrial_sql.WATER_PLANTS_DIMENSION_SQL),
     (industrial.daily_load, industrial_sql.INDUSTRIAL_WATER_DAILY_LOAD_SQL),
