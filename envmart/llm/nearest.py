@@ -40,10 +40,13 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
     def block(width: int) -> pa.RecordBatch:
         ids, vectors = (np.concatenate(x) for x in zip(*held.pop(width)))
+        cells = vectors // CELL
+        # Two bytes a cell, or more in the few blocks with components too large for that.
+        kind = np.result_type(np.int16, np.min_scalar_type(-max(cells.max(), -cells.min()) - 1))
         return pa.record_batch({
             "width": pa.array([width], pa.int32()), "ids": pa.array([ids.tobytes()], pa.binary()),
             "vectors": pa.array([vectors.tobytes()], pa.binary()),
-            "cells": pa.array([(vectors // CELL).astype(np.int16).tobytes()], pa.binary()),
+            "cells": pa.array([cells.astype(kind).tobytes()], pa.binary()),
         })
 
     for batch in batches:
@@ -109,10 +112,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, block: int = BLOCK, qu
                 piece = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
                 shape = (-1, piece["width"])
                 asking = np.frombuffer(piece["query_ids"], np.int64)
+                cell_bytes = 8 * len(piece["cells"]) // len(piece["vectors"])
                 found = list(_best(
                     asking, np.frombuffer(piece["queries"], np.int64).reshape(shape).astype(float),
                     np.frombuffer(piece["ids"], np.int64), np.frombuffer(piece["vectors"], np.int64).reshape(shape).astype(float),
-                    np.frombuffer(piece["cells"], np.int16).reshape(shape), k,
+                    np.frombuffer(piece["cells"], f"i{cell_bytes}").reshape(shape), k,
                 ))
                 yield pa.record_batch({
                     "query_id": pa.array(np.repeat(asking, [len(i) for i, _ in found])),
