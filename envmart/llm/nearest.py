@@ -7,12 +7,13 @@ other vector can be among the k best. Results are exact.
 
 Queries come in blocks too, and every pair of blocks is one independent piece of work that
 returns at most k rows for each query, however many vectors are alike. Of equal vectors
-only the k + 1 with the smallest ids can ever be in a result, so the others are left out
-before the search.
+only those with the k + 1 smallest ids can ever be in a result, each id at most k times, so
+the others are left out before the search.
 
 Vectors that are null, or have null or non-finite components, take no part, neither as
 queries nor as results. Ties go to the smaller id; rows that repeat an id count as
-separate vectors. An empty table gives no rows. Columns other than the id and the vector are ignored.
+separate vectors in results. A query that is repeated is searched once; an id with different vectors has
+a result for each of them. An empty table gives no rows. Columns other than the id and the vector are ignored.
 """
 
 from __future__ import annotations
@@ -90,12 +91,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, block: int = BLOCK, qu
     Components must keep inner products below 2**53.
     """
     schema = "width int, ids binary, vectors binary, cells binary"
-    alike = Window.partitionBy("v").orderBy("id")
-    kept = vectors.withColumn("_at", F.row_number().over(alike)).filter(F.col("_at") <= k + 1).drop("_at")
+    # Repeats of one row are thinned out first, so that none of the groups below grows with them.
+    repeats = F.row_number().over(Window.partitionBy("v", "id").orderBy("id"))
+    alike = F.dense_rank().over(Window.partitionBy("v").orderBy("id"))
+    kept = vectors.select("id", "v").withColumn("_at", repeats).filter(F.col("_at") <= k)
+    kept = kept.withColumn("_at", alike).filter(F.col("_at") <= k + 1)
     # Full blocks: each returns k rows for a query, so many small ones would return many more rows.
     full = kept.select("id", "v").repartition(max(1, -(-vectors.count() // block)))
     stored_blocks = stored(full.mapInArrow(lambda b: _packed(b, block), schema), "vector_blocks")
-    asking = vectors.filter(is_query).select("id", "v")
+    asking = vectors.filter(is_query).select("id", "v").distinct()
     asked = stored(
         asking.repartition(max(1, -(-asking.count() // queries))).mapInArrow(lambda b: _packed(b, queries), schema)
         .select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
@@ -118,16 +122,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, block: int = BLOCK, qu
                     np.frombuffer(piece["ids"], np.int64), np.frombuffer(piece["vectors"], np.int64).reshape(shape).astype(float),
                     np.frombuffer(piece["cells"], f"i{cell_bytes}").reshape(shape), k,
                 ))
+                sizes = [len(i) for i, _ in found]
                 yield pa.record_batch({
-                    "query_id": pa.array(np.repeat(asking, [len(i) for i, _ in found])),
+                    "part": pa.array(np.full(sum(sizes), piece["part"], np.int64)),
+                    "place": pa.array(np.repeat(np.arange(len(asking)), sizes)),
+                    "query_id": pa.array(np.repeat(asking, sizes)),
                     "vec_id": pa.array(np.concatenate([i for i, _ in found])),
                     "score": pa.array(np.concatenate([s for _, s in found])),
                 })
 
-    found = visits.select("width", "query_ids", "queries", "ids", "vectors", "cells").mapInArrow(
-        search, "query_id long, vec_id long, score long"
+    found = visits.select("part", "width", "query_ids", "queries", "ids", "vectors", "cells").mapInArrow(
+        search, "part long, place long, query_id long, vec_id long, score long"
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("part", "place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
