@@ -1,8 +1,9 @@
 """Find licence notices in texts by comparing word bigrams with templates.
 
-Every sentence or line of a text, and every paragraph of several, is put in lower case
-and cut into words. A template fits if the Dice coefficient of both sets of word bigrams,
-twice the common ones over the sum of both sizes, reaches a threshold. No set can
+Every clause, sentence and paragraph of a text, also where it runs over several lines or
+comment marks, is put in lower case and cut into words. A template fits if the Dice
+coefficient of both sets of word bigrams, twice the common ones over the sum of both
+sizes, reaches a threshold. No set can
 reach it against a template that is much smaller or larger, so sizes alone rule out most
 templates. Texts without any of the words that a fitting passage can't lack are left
 out before that. The best template that fits is reported.
@@ -81,27 +82,44 @@ TEMPLATES = {
     ],
 }
 
+#: Characters between words; letters outside ASCII belong to words.
+NO_WORD = r"[\x00-/:-@\[-`{-\x7f]"
+WORD = r"[^\x00-/:-@\[-`{-\x7f]"
+
 
 def bigrams(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words; letters outside ASCII belong to words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[\x00-/:-@\[-`{-\x7f]+", " ")), " ")
+    """Hashes of the distinct pairs of neighbouring words."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), NO_WORD + "+", " ")), " ")
     return F.array_distinct(F.zip_with(
         F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)
     ))
 
 
 def passages(text: Column) -> Column:
-    """Sentences and lines of a text, then its paragraphs of more than one of them."""
+    """Clauses within a line, then clauses over several lines, sentences of several clauses and paragraphs of several sentences.
+
+    The longer ones come without line breaks and without the comment marks that lines start with.
+    """
     pieces = F.split(text, r"\n|(?<=[.!?:;])\s+")
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: p.rlike(r"\n|[.!?:;]\s"))
-    return F.concat(pieces, paragraphs)
+    # A line without any word, such as a lone comment mark, ends a paragraph too.
+    blocks = F.split(text, rf"\n{NO_WORD}*\n")
+    paragraphs = F.transform(blocks, lambda p: F.regexp_replace(p, r"(^|\n)[\s#*/;%>!-]+", "$1"))
+    cut = lambda parts, at: F.flatten(F.transform(parts, lambda p: F.split(p, at)))
+    sentences = cut(paragraphs, r"(?<=[.!?])\s+")
+    clauses = cut(sentences, r"(?<=[:;])\s+")
+    longer = F.concat(
+        F.filter(clauses, lambda p: p.rlike(rf"\n{NO_WORD}*{WORD}")),
+        F.filter(sentences, lambda p: p.rlike(rf"[:;]\s{NO_WORD}*{WORD}")),
+        F.filter(paragraphs, lambda p: p.rlike(rf"[.!?]\s{NO_WORD}*{WORD}")),
+    )
+    return F.concat(pieces, F.transform(longer, lambda p: F.regexp_replace(p, r"\s*\n", " ")))
 
 
 def required_words(templates: list[str], threshold: float) -> list[str]:
     """Words of which every passage that fits a template has at least one."""
     chosen: list[str] = []
     for text in sorted(templates, key=len):
-        words = re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", text.lower())
+        words = re.findall(WORD + "+", text.lower())
         pairs = set(zip(words, words[1:]))
         spare = len(pairs) * (1 - threshold / (2 - threshold))  # pairs that a fitting passage may lack
         own: set[str] = set()
