@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envmart.llm.decontamination import with_leaks
-from envmart.llm.language_id import UNKNOWN, identified, train
+from envmart.llm.language_id import identified, train
 from envmart.llm.mixing import mixed
 from envmart.llm.near_duplicates import deduplicated
 from envmart.llm.sharding import sharded
 from envmart.llm.storage import stored, table
 
+#: Least share of a document's letters in scripts of known languages.
+KNOWN_SHARE = 0.5
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without text in any known language."""
-    return identified(docs, train(docs)).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Drop documents without letters, and those with most letters in scripts of no known language."""
+    found = identified(docs, train(docs))
+    return found.filter(F.col("known_share") >= KNOWN_SHARE).select(*docs.columns)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

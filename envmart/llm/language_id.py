@@ -5,10 +5,14 @@ are the languages whose training texts use the word's script. Viterbi decoding t
 the best labels for the words in order, where each change of language costs a penalty,
 so that single odd words don't break up a span.
 
-Texts that are null, empty or without letters get the language ``und``, score 0 and no
+Every text with letters gets a learned language, even in a script that none of them uses;
+``known_share``, the share of its letters in scripts of learned languages, tells such texts apart.
+
+Texts that are null, empty or without letters get the language ``und``, score 0, share 0 and no
 spans. Training rows with a null language or text count for nothing; without any
 training row every text is ``und``. Repeated rows get equal results. Extra columns are
-kept; columns named like the added ones (``lang_pred``, ``score``, ``spans``) are replaced.
+kept; columns named like the added ones (``lang_pred``, ``score``, ``spans``,
+``known_share``) are replaced.
 """
 
 from __future__ import annotations
@@ -40,9 +44,15 @@ SCRIPTS = {
     "burmese": 0x1000, "georgian": 0x10A0, "hangul jamo": 0x1100, "ethiopic": 0x1200, "other": 0x13A0,
     "khmer": 0x1780, "mongolian": 0x1800, "latin more": 0x1E00, "greek more": 0x1F00, "symbols": 0x2000,
     "kana": 0x3040, "bopomofo": 0x3100, "han": 0x3400, "yi": 0xA000, "hangul": 0xAC00, "forms": 0xD7B0,
-    "han more": 0xF900, "forms more": 0xFB00,
+    "han more": 0xF900, "latin ligatures": 0xFB00, "armenian ligatures": 0xFB13, "hebrew forms": 0xFB1D,
+    "arabic forms": 0xFB50, "latin wide": 0xFF00, "kana narrow": 0xFF66, "hangul narrow": 0xFFA0,
+    "historic": 0x10000, "latin styled": 0x1D400, "historic more": 0x1D800, "han rare": 0x20000,
+}
+_MERGED = {
+    "latin more": "latin", "greek more": "greek", "han more": "han", "hangul jamo": "hangul", "forms": "hangul",
+    "latin ligatures": "latin", "armenian ligatures": "armenian", "hebrew forms": "hebrew", "arabic forms": "arabic",
+    "latin wide": "latin", "kana narrow": "kana", "hangul narrow": "hangul", "latin styled": "latin", "han rare": "han",
 }
-_MERGED = {"latin more": "latin", "greek more": "greek", "han more": "han", "hangul jamo": "hangul"}
 _NAMES = list(SCRIPTS)
 _SCRIPT_STARTS = np.array(list(SCRIPTS.values()))
 _SCRIPT_IDS = np.array([_NAMES.index(_MERGED.get(n, n)) for n in _NAMES])
@@ -101,19 +111,21 @@ class Model:
     scores: np.ndarray
     scripts: np.ndarray
 
-    def label(self, texts: list[str]) -> list[tuple[str, float, list[dict]]]:
-        """Main language, its score and the labelled spans of each text."""
+    def label(self, texts: list[str]) -> list[tuple[str, float, list[dict], float]]:
+        """Main language, its score, the labelled spans and the share of letters in known scripts of each text."""
         lowered = [t.lower() for t in texts]
         texts = [low if len(low) != len(t) else t for low, t in zip(lowered, texts)]
         cells, scripts, starts, bounds = _letter_features(lowered)
         if not self.langs or not len(starts):
-            return [(UNKNOWN, 0.0, [])] * len(texts)
+            return [(UNKNOWN, 0.0, [], 0.0)] * len(texts)
         words = np.add.reduceat(self.scores[cells], starts, axis=0)
         allowed = self.scripts[scripts[starts]]
         words = np.where(allowed | ~allowed.any(1, keepdims=True), words, words.min(1, keepdims=True) - 50.0)
         sizes = np.diff(np.append(starts, len(cells)))
         path = _best_path(words, bounds)
-        return [self._summary(t, words[a:b], path[a:b], sizes[a:b]) for t, a, b in zip(texts, bounds[:-1], bounds[1:])]
+        known = np.add.reduceat(self.scripts.any(1)[scripts].astype(np.int64), starts)
+        return [(*self._summary(t, words[a:b], path[a:b], sizes[a:b]), float(known[a:b].sum() / max(1, sizes[a:b].sum())))
+                for t, a, b in zip(texts, bounds[:-1], bounds[1:])]
 
     def _summary(self, text: str, words: np.ndarray, path: np.ndarray, sizes: np.ndarray) -> tuple[str, float, list[dict]]:
         if not len(path):
@@ -178,22 +190,25 @@ def train(labelled: DataFrame) -> Model:
 
 
 def identified(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``spans`` of ``start``, ``end`` and ``lang``."""
-    docs = docs.drop("lang_pred", "score", "spans")
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1), ``spans`` of ``start``, ``end`` and ``lang``, and ``known_share``."""
+    docs = docs.drop("lang_pred", "score", "spans", "known_share")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found = shared.value.label([t or "" for t in part.column("text").to_pylist()])
-                langs, scores, spans = zip(*found)
+                langs, scores, spans, known = zip(*found)
                 added = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(
-                    pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))]
-                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "lang_pred", "score", "spans"])
+                    pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))),
+                    pa.array(known, pa.float64())]
+                names = [*part.schema.names, "lang_pred", "score", "spans", "known_share"]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], names)
 
     added = F.lit(None)
     spans = "array<struct<start:int,end:int,lang:string>>"
-    schema = docs.withColumns({"lang_pred": added.cast("string"), "score": added.cast("double"), "spans": added.cast(spans)})
+    schema = docs.withColumns({"lang_pred": added.cast("string"), "score": added.cast("double"), "spans": added.cast(spans),
+                               "known_share": added.cast("double")})
     return docs.mapInArrow(label, schema.schema)
 
 

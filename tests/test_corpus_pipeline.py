@@ -1,0 +1,16 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import corpus_pipeline
+
+
+def test_language_stage_drops_unknown_scripts(spark):
+    # Sentences made up for this test.
+    rows = [
+        (1, "the cat sat on the mat with the dog", "en"), (2, "кошка сидит на полу", "ru"),
+        (3, "แมวนั่งอยู่บนเสื่อ", None), (4, "고양이가 매트 위에 앉았다", None), (5, "the word แมว means cat", None),
+        (6, "ｔｈｅ ｃａｔ", None), (7, "12 3", None), (8, None, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 5, 6}
