@@ -2,8 +2,8 @@
 
 An item of m characters that occurs in a text with at most e edits shares at least
 ``m + 1 - q - q * e`` runs of q characters with it, and their positions differ by nearly the
-same amount. So shared runs are counted in overlapping diagonal bands; bands that reach
-the bound are regions that may hold the item, and a banded alignment decides.
+same amount, give or take e. So shared runs are counted from each diagonal band on, as far as e edits
+reach; bands that reach the bound are regions that may hold the item, and a banded alignment decides.
 
 Letters are compared without regard to ASCII case, and all white space is alike. Items that are
 null or shorter than ``MIN_BYTES`` are never searched: they would match clean texts. Null
@@ -88,17 +88,18 @@ class ItemIndex:
         return [list(f.values()) for f in found]
 
     def _regions(self, at: np.ndarray, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray):
-        """Text, item and band wherever a band shares enough runs with an item."""
+        """Text, item and band wherever the diagonals from a band on share enough runs with an item."""
+        order = np.lexsort((diagonal, item, text))
+        text, item, diagonal = text[order], item[order], diagonal[order]
         band = diagonal // BAND
-        # Each band also covers the first diagonals of the next, as many as the item may have edits.
-        twice = diagonal - band * BAND < self.edits[item]
-        band = np.concatenate([band, band[twice] - 1])
-        text, item = (np.concatenate([x, x[twice]]) for x in (text, item))
-        order = np.lexsort((band, item, text))
-        text, item, band = text[order], item[order], band[order]
-        new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(band, prepend=band[0]) != 0))
-        enough = np.diff(np.append(new, len(text))) >= self.least[item[new]]
-        new = new[enough]
+        pair = np.cumsum((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
+        new = np.flatnonzero((np.diff(pair, prepend=0) != 0) | (np.diff(band, prepend=band[0]) != 0))
+        # Edits move an occurrence by one diagonal each, so from its first band on it reaches that much further.
+        stop = (band[new] + 1) * BAND + self.edits[item[new]]
+        low = diagonal.min()
+        span = max(diagonal.max(), stop.max()) - low + 1
+        ends = np.searchsorted(pair * span + diagonal - low, pair[new] * span + stop - low)
+        new = new[ends - new >= self.least[item[new]]]
         return text[new], item[new], band[new]
 
     def _aligned(self, data: np.ndarray, offsets: np.ndarray, text: np.ndarray, item: np.ndarray, band: np.ndarray):
