@@ -25,8 +25,20 @@ from envmart.llm.storage import table
 
 THRESHOLD = 0.8
 
+
+def gnu(name: str, version: str) -> list[str]:
+    """Usual wordings for one of the GNU licences. All have both subjects, so that only name and version decide."""
+    return [f"This work is licensed under the {name}, version {version}."] + [
+        f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        "later version."
+        for subject in ("program", "library")
+    ]
+
+
 #: Usual wording of notices, by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": gnu("GNU Affero General Public License", "3"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -52,19 +64,16 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
+    "GPL-2.0": gnu("GNU General Public License", "2"),
+    "GPL-3.0": gnu("GNU General Public License", "3"),
     "ISC": [
         "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-2.0": gnu("GNU Library General Public License", "2"),
+    "LGPL-2.1": gnu("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": gnu("GNU Lesser General Public License", "3"),
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",

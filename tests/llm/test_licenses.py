@@ -19,3 +19,19 @@ def test_wrapped_notices_are_found_once(spark):
     found = licenses.notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     by_doc = [sorted(r.license for r in found if r.doc_id == k) for k in range(len(texts))]
     assert by_doc == [["Apache-2.0"], ["MIT", "MIT"], ["MIT", "MIT"], ["Apache-2.0"], ["MIT"]]
+
+
+def test_gnu_headers_name_their_own_licence(spark):
+    old = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    new = old.replace("software;", "software:").replace("Foundation;", "Foundation,")
+    headers = [
+        ("GPL-2.0", old, "", "2"), ("GPL-3.0", new, "", "3"), ("AGPL-3.0", new, "Affero ", "3"), ("LGPL-2.0", old, "Library ", "2"),
+        ("LGPL-2.1", old, "Lesser ", "2.1"), ("LGPL-3.0", new, "Lesser ", "3"),
+    ]
+    rows = [(name, textwrap.fill(text.format(subject, kind, version), 72))
+            for name, text, kind, version in headers for subject in ("program", "library", "file")]
+    rows += [(name, f"This work is licensed under the GNU {kind}General Public License, version {version}.")
+             for name, _, kind, version in headers]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in licenses.notices(docs).collect()} == {(k, name) for k, (name, _) in enumerate(rows)}
