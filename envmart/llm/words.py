@@ -29,9 +29,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
-_VALUES[65:91] = _VALUES[97:123]
-_VALUES[_SEPARATORS] = 0
+
+
+def byte_values(separators: np.ndarray) -> np.ndarray:
+    """What each byte adds to a word's hash: 0 for ``separators``, the same for ``A`` and ``a``."""
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+    values[65:91] = values[97:123]
+    values[separators] = 0
+    return values
+
+
+_VALUES = byte_values(_SEPARATORS)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -69,12 +77,15 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES)
         at = end
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, in order, and each row's offsets among the words."""
+def word_hashes(column: pa.Array, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, in order, and each row's offsets among the words.
+
+    ``values`` from ``byte_values`` sets what separates words.
+    """
     data, offsets = utf8(column)
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64)
-    inside = ~_SEPARATORS[data]
+    inside = (values != 0)[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -83,7 +94,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(at):
         return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64)
     powers, inverse = _powers_up_to(len(data))
-    return mix(np.add.reduceat(_VALUES[data] * powers, at) * inverse[at]), np.searchsorted(at, offsets)
+    return mix(np.add.reduceat(values[data] * powers, at) * inverse[at]), np.searchsorted(at, offsets)
 
 
 def chain(parts: list[np.ndarray]) -> np.ndarray:
