@@ -8,7 +8,8 @@ confirmed on their full sets, and confirmed links are connected by alternating l
 
 Buckets may hold any share of all classes, so their pairs are never all listed. First each class is compared with one
 member of each of its buckets, and linked to the most alike. That connects nearly all of a group. Then only buckets whose members are not yet
-connected are looked through: what lies outside a bucket's largest component is compared with everything in it, in pieces of bounded size.
+connected are looked through. Components that hold like signatures there form a neighbourhood, and what lies outside its largest component is
+compared on full sets with everything in it, in pieces of bounded size.
 At a similarity of 85 % a pair meets in no bucket with a chance of 1e-10, and fails the signatures with one of 1e-6.
 
 Null texts and texts without words have no shingles and are alone. Texts with fewer words than a
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envmart.llm.components import connected
@@ -35,8 +36,8 @@ ROWS, BANDS = 6, 48
 HASHES = ROWS * BANDS
 #: Members of its buckets to which a class is first linked.
 FIRST_LINKS = 3
-#: Rows of a bucket on each side of one piece of work.
-PIECE = 4096
+#: Rows of a bucket, and shingles of a neighbourhood, on each side of one piece of work.
+PIECE, PIECE_SHINGLES = 4096, 1 << 22
 
 _RANDOM = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _SHIFTS = _RANDOM[:HASHES] | np.uint32(1), _RANDOM[HASHES:]
@@ -120,42 +121,52 @@ def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatc
         yield pa.concat_batches(held)
 
 
-def unconnected_pairs(met: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet in a bucket, are not connected by ``roots`` and have like signatures."""
-    least = least_agreement(percent)
-    placed = met.select("bucket", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = stored(placed.withColumn("root", F.coalesce("root", "set_id")), "placed")
-    live = placed.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max_by("root", "count").alias("main"), F.sum("count").alias("n"), F.max("count").alias("most"), F.count("*").alias("roots")
+def _dealt(rows: DataFrame, group: str, weight: Column, piece: int, fields: list[str]) -> DataFrame:
+    """``rows`` dealt into ``work``, sorted by it, so that what lies outside a group's largest ``root`` meets the whole group.
+
+    Rows that ask and rows that answer are cut into pieces of about ``piece``, measured by ``weight``. Groups with one root are left out.
+    """
+    sizes = rows.groupBy(group, "root").agg(F.sum(weight).alias("size"), F.count("*").alias("count")).groupBy(group).agg(
+        F.max_by("root", "count").alias("main"), F.sum("size").alias("all"), F.max_by("size", "count").alias("answering"), F.count("*").alias("roots")
     ).filter("roots > 1")
-    rows = placed.join(live, "bucket").join(classes.select("set_id", "signature"), "set_id").withColumns({
-        "pieces": F.ceil(F.col("n") / PIECE), "askers": F.ceil((F.col("n") - F.col("most")) / PIECE),
+    cut = rows.join(sizes, group).withColumns({
+        "pieces": F.ceil(F.col("all") / piece), "askers": F.greatest(F.lit(1), F.ceil((F.col("all") - F.col("answering")) / piece)),
     })
     own = lambda count: F.pmod(F.xxhash64("set_id"), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    columns = ["bucket", "set_id", "root", "signature"]
-    # What is outside the main component asks; everything in the bucket answers.
-    answers = rows.select(*columns, F.lit(False).alias("asks"), own("pieces").alias("piece"), every("askers").alias("asker"))
-    asks = rows.filter("root != main").select(*columns, F.lit(True).alias("asks"), every("pieces").alias("piece"), own("askers").alias("asker"))
-    work = answers.unionByName(asks).select(F.xxhash64("bucket", "piece", "asker").alias("work"), "set_id", "root", "signature", "asks")
+    columns = [group, "set_id", "root", *fields]
+    answers = cut.select(*columns, F.lit(False).alias("asks"), own("pieces").alias("piece"), every("askers").alias("asker"))
+    asks = cut.filter("root != main").select(*columns, F.lit(True).alias("asks"), every("pieces").alias("piece"), own("askers").alias("asker"))
+    work = answers.unionByName(asks).select(F.xxhash64(group, "piece", "asker").alias("work"), "set_id", "root", *fields, "asks")
+    return work.repartition("work").sortWithinPartitions("work")
+
+
+def neighbourhoods(met: DataFrame, rooted: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``root`` and ``place`` of components with like signatures in a common bucket; neighbours have the same place."""
+    least = least_agreement(percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, "work"):
-            asks = run.column("asks").to_numpy(zero_copy_only=False)
-            ids, root, signatures = run.column("set_id").to_numpy(), run.column("root").to_numpy(), _signatures(run.column("signature"))
-            answers = np.flatnonzero(~asks)
+            asks, root = run.column("asks").to_numpy(zero_copy_only=False), run.column("root").to_numpy()
+            signatures = _signatures(run.column("signature"))
+            answers, names = np.flatnonzero(~asks), root.copy()
             for k in np.flatnonzero(asks):
-                others = answers[root[answers] != root[k]]
+                others = answers[names[answers] != names[k]]
                 others = others[(signatures[others] == signatures[k]).sum(1) >= least]
-                if len(others):
-                    yield pa.record_batch({"a": pa.array(np.minimum(ids[k], ids[others])), "b": pa.array(np.maximum(ids[k], ids[others]))})
+                if len(others):  # only what joins two names is passed on
+                    joined = np.unique(np.append(names[others], names[k]))
+                    yield pa.record_batch({"a": pa.array(joined[1:]), "b": pa.array(np.full(len(joined) - 1, joined[0]))})
+                    names[np.isin(names, joined)] = joined[0]
 
-    dealt = work.repartition("work").sortWithinPartitions("work")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+    placed = stored(met.select("bucket", "set_id").join(rooted, "set_id"), "placed")
+    live = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
+    rows = placed.join(live, "bucket").join(classes.select("set_id", "signature"), "set_id")
+    found = _dealt(rows, "bucket", F.lit(1), PIECE, ["signature"]).mapInArrow(compare, "a long, b long")
+    return connected(found).select(F.col("node").alias("root"), F.col("root").alias("place"))
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose full sets have at least ``percent`` of their shingles in common."""
+def full_sets(wanted: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``set_id`` and ``shingles`` of the ``wanted`` classes."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,13 +174,15 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
                 sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), width)]
                 yield pa.record_batch({"set_id": part.column("set_id"), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     names = wanted.join(classes, "set_id").select("set_id", F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("text_hash", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
     found = texts.join(names, same).select("set_id", "text").mapInArrow(shingle, "set_id long, shingles array<long>")
-    sets = stored(found.groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "sets")  # a row may be repeated
+    return stored(found.groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "sets")  # a row may be repeated
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose full sets have at least ``percent`` of their shingles in common."""
     mine = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("mine"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("mine", "other"))
@@ -177,6 +190,36 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     return stored(pairs.join(mine, "a").join(other, "b").filter(enough).select("a", "b"), "links")
 
 
+def missing_links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets of a neighbourhood whose components are apart.
+
+    ``near`` has ``set_id``, ``root`` and ``place``.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches, "work"):
+            asks, root, ids = run.column("asks").to_numpy(zero_copy_only=False), run.column("root").to_numpy(), run.column("set_id").to_numpy()
+            sizes = run.column("shingles").value_lengths().to_numpy()
+            values, shingles = np.unique(run.column("shingles").flatten().to_numpy(), return_inverse=True)
+            starts = np.cumsum([0, *sizes])
+            answers = np.flatnonzero(~asks)
+            if not len(answers):
+                continue
+            offered = np.concatenate([shingles[starts[k] : starts[k + 1]] for k in answers])
+            firsts = np.cumsum([0, *sizes[answers][:-1]])
+            for k in np.flatnonzero(asks):
+                own = np.zeros(len(values), np.int32)
+                own[shingles[starts[k] : starts[k + 1]]] = 1
+                common = np.add.reduceat(own[offered], firsts).astype(np.int64)
+                enough = (100 * common >= percent * (sizes[k] + sizes[answers] - common)) & (root[answers] != root[k])
+                _, one = np.unique(root[answers][enough], return_index=True)  # one link to each component will do
+                if len(one):
+                    yield pa.record_batch({"a": pa.array(np.full(len(one), ids[k])), "b": pa.array(ids[answers][enough][one])})
+
+    rows = near.join(sets, "set_id")
+    return stored(_dealt(rows, "place", F.size("shingles"), PIECE_SHINGLES, ["shingles"]).mapInArrow(compare, "a long, b long"), "missing")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
     """For each document ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``, the one its group is named by."""
     rows = stored(signed(docs, width), "signed")
@@ -188,9 +231,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     buckets = classes.select("set_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("bucket", "set_id")).alias("first"))
     met = stored(buckets.join(shared.filter("n > 1"), "bucket").select("bucket", "set_id", "first"), "met")
-    nearest = most_alike(met.filter("set_id != first").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct(), classes, percent)
-    links = confirmed(nearest, classes, docs, width, percent)
-    rest = confirmed(unconnected_pairs(met, connected(links), classes, percent), classes, docs, width, percent)
+    pairs = met.filter("set_id != first").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
+    nearest = stored(most_alike(pairs, classes, percent), "nearest")
+    wanted = nearest.select(F.col("a").alias("set_id")).union(nearest.select("b")).distinct()
+    links = confirmed(nearest, full_sets(wanted, classes, docs, width), percent)
+
+    rooted = classes.select("set_id").join(connected(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "set_id")), "rooted")
+    near = stored(rooted.join(neighbourhoods(met, rooted, classes, percent), "root"), "near")
+    rest = missing_links(near, full_sets(near.select("set_id"), classes, docs, width), percent)
 
     roots = connected(links.union(rest)).withColumnRenamed("node", "set_id")
     named = stored(classes.select("set_id", "least").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "named")

@@ -54,9 +54,10 @@ def rows():
     return rows + [rows[0]] * 30 + [(None, texts[0]), (None, ""), (None, "only null ids")]
 
 
-@pytest.mark.parametrize("piece", [4096, 16])
+@pytest.mark.parametrize("piece", [1 << 22, 16])
 def test_groups_equal_all_pairs(spark, rows, monkeypatch, piece):
     monkeypatch.setattr(minhash, "PIECE", piece)
+    monkeypatch.setattr(minhash, "PIECE_SHINGLES", 100 * piece)
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA).repartition(5)
     found = minhash.near_duplicates(docs).collect()
     assert Counter(map(tuple, found)) == Counter(grouped(rows))
