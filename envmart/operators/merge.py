@@ -28,11 +28,17 @@ def keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
+def with_batch_time(rows: DataFrame, batch: str, time: str = "fetched_at", name: str = "batch_at") -> DataFrame:
+    """Add ``name``, the greatest ``time`` among the rows of the same ``batch``, which is when the whole batch had arrived."""
+    times = rows.groupBy(F.col(batch).alias("__batch")).agg(F.max(time).alias(name))
+    return rows.join(times, rows[batch].eqNullSafe(times["__batch"])).select(*[rows[c] for c in rows.columns], name)
+
+
 def first_batch_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows of the earliest batch per non-NULL key, plus all NULL-key rows.
 
     ``order`` names the columns that order batches (for example
-    ``fetched_at, response_id``); rows of one batch share those values.
+    ``batch_at, response_id``); rows of one batch share those values.
     """
     keyed = rows.where(keys_present(keys))
     first = (

@@ -22,7 +22,6 @@ VALUE_FIELDS = {m: f"{m}Value" for m in MEASURES}
 #: Columns of the station history and of the landing files.
 COLUMNS = ["datetime", "metro", "stationName", "stationCode", *MEASURES]
 KEYS = ["datetime", "stationCode"]
-BATCH_ORDER = ["fetched_at", "response_id"]
 
 #: The provider's "no reading" mark.
 NO_READING = "-"

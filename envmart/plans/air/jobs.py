@@ -19,7 +19,7 @@ from envmart.operators.joins import attach_iso
 from envmart.operators.merge import latest_batch
 from envmart.plans import hourly
 from envmart.plans.air import marts
-from envmart.plans.air.clean import BATCH_ORDER, COLUMNS, KEYS, MEASURES, clean_air
+from envmart.plans.air.clean import COLUMNS, KEYS, MEASURES, clean_air
 from envmart.plans.hourly import HourlyFeed, landing_batch_id
 from envmart.plans.common import iso_dimension, read
 from envmart.sinks.landing import write_landing
@@ -94,7 +94,7 @@ def landing_batches(spark: SparkSession, root: str) -> DataFrame:
 def current_by_metro(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
     """Current metro mart from one response (default: the newest), published and read back."""
     feed, metros = _inputs(spark, root)
-    rows = feed.where(F.col("response_id") == batch) if batch is not None else latest_batch(feed, BATCH_ORDER, "response_id")
+    rows = feed.where(F.col("response_id") == batch) if batch is not None else latest_batch(feed, hourly.FETCH_ORDER, "response_id")
     mart = marts.current_by_metro(clean_air(rows, metros), iso_dimension(metros))
     path = table_path(new_workspace(spark, "air_quality_current_by_metro"), "air_quality_current_by_metro")
     publish(mart, path)

@@ -11,8 +11,9 @@ from envmart.functions.time import parse_hour24
 from envmart.operators.aggregates import latest_by, mean_by, order_by_time, period_rollup, top_k_per_group
 from envmart.operators.filters import require_time, trailing_days
 from envmart.operators.joins import attach_iso
-from envmart.operators.merge import first_batch_rows
-from envmart.plans.air.clean import BATCH_ORDER, COLUMNS, KEYS, MEASURES, VALUE_FIELDS
+from envmart.operators.merge import first_batch_rows, with_batch_time
+from envmart.plans.air.clean import COLUMNS, KEYS, MEASURES, VALUE_FIELDS
+from envmart.plans.hourly import BATCH_ORDER
 
 AVG_COLUMNS = [f"avg_{m}" for m in MEASURES]
 CODE = "ISO_3166_2_CODE"
@@ -28,7 +29,7 @@ SPAN_END = _dt.datetime(2024, 2, 1, 0, 0)
 
 def history(cleaned: DataFrame) -> DataFrame:
     """The insert-only station history after applying every batch in order."""
-    return first_batch_rows(cleaned, KEYS, BATCH_ORDER)
+    return first_batch_rows(with_batch_time(cleaned, "response_id"), KEYS, BATCH_ORDER).drop("batch_at")
 
 
 def current_by_metro(batch: DataFrame, iso: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def station_latest(hist: DataFrame) -> DataFrame:
 
 def conflicting_redeliveries(cleaned: DataFrame) -> DataFrame:
     """Station-hours delivered more than once with differing readings, and the batch kept."""
-    keyed = cleaned.where(F.col("datetime").isNotNull() & F.col("stationCode").isNotNull())
+    keyed = with_batch_time(cleaned, "response_id").where(F.col("datetime").isNotNull() & F.col("stationCode").isNotNull())
     out = keyed.groupBy("datetime", "stationCode").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("response_id").alias("batches"),

@@ -11,7 +11,7 @@ air_vocab AS (
   SELECT air_name, min(metro) AS metro FROM metros WHERE air_name IS NOT NULL GROUP BY air_name
 ),
 air_clean AS (
-  SELECT f.response_id, f.fetched_at,
+  SELECT f.response_id, f.fetched_at, max(f.fetched_at) OVER (PARTITION BY f.response_id) AS batch_at,
     CASE WHEN f.dataTime LIKE '% 24:00'
          THEN strptime(substr(f.dataTime, 1, 10) || ' 00:00', '%Y-%m-%d %H:%M') + INTERVAL 1 DAY
          ELSE strptime(f.dataTime, '%Y-%m-%d %H:%M') END AS datetime,
@@ -28,7 +28,7 @@ air_clean AS (
 #: The insert-only history: rows of the earliest batch per key, plus NULL-key rows.
 AIR_HISTORY_CTE = AIR_CLEANED_CTE + """,
 air_ranked AS (
-  SELECT *, rank() OVER (PARTITION BY datetime, stationCode ORDER BY fetched_at, response_id) AS rk
+  SELECT *, rank() OVER (PARTITION BY datetime, stationCode ORDER BY batch_at, response_id) AS rk
   FROM air_clean WHERE datetime IS NOT NULL AND stationCode IS NOT NULL
 ),
 air_history AS (
@@ -131,7 +131,7 @@ AIR_CONFLICTING_REDELIVERIES_SQL = f"""WITH {AIR_CLEANED_CTE},
 g AS (
   SELECT datetime, stationCode, COUNT(*) AS deliveries, COUNT(DISTINCT response_id) AS batches,
     COUNT(DISTINCT (so2, co, o3, no2, pm10, pm25)) AS readings,
-    arg_min(response_id, (fetched_at, response_id)) AS first_batch
+    arg_min(response_id, (batch_at, response_id)) AS first_batch
   FROM air_clean WHERE datetime IS NOT NULL AND stationCode IS NOT NULL GROUP BY 1, 2
 )
 SELECT * FROM g WHERE readings > 1"""

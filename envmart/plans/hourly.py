@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from envmart.functions.time import seoul_wall_clock
-from envmart.operators.merge import first_batch_rows, latest_batch
+from envmart.operators.merge import first_batch_rows, latest_batch, with_batch_time
 from envmart.sinks.landing import write_landing
 from envmart.sinks.tables import ensure_table, merge_insert_only, overwrite
 from envmart.workspace import table_path
 
-BATCH_ORDER = ["fetched_at", "response_id"]
+#: A response is one batch, applied in order of its greatest fetch time.
+BATCH_ORDER = ["batch_at", "response_id"]
+FETCH_ORDER = ["fetched_at", "response_id"]
 #: History tables are partitioned by the calendar date of the reading.
 DAY = "day"
 
@@ -61,7 +63,7 @@ def landing_batch_id(fetched_at: str = "fetched_at"):
 
 def history_of(feed: HourlyFeed, batches: DataFrame) -> DataFrame:
     """The history that merging ``batches`` in order into an empty table gives."""
-    return first_batch_rows(batches, list(feed.keys), BATCH_ORDER)
+    return first_batch_rows(with_batch_time(batches, "response_id"), list(feed.keys), BATCH_ORDER).drop("batch_at")
 
 
 def load_batches(spark: SparkSession, feed: HourlyFeed, batches: DataFrame, workspace: str) -> str:
@@ -84,7 +86,7 @@ def load_batches(spark: SparkSession, feed: HourlyFeed, batches: DataFrame, work
         if kept.isEmpty():
             return hist_path
         write_landing(kept.select(*cols, landing_batch_id().alias("batch_id")), landing)
-        overwrite(latest_batch(kept, BATCH_ORDER, "response_id").select(*cols), staging)
+        overwrite(latest_batch(kept, FETCH_ORDER, "response_id").select(*cols), staging)
         merge_into_history(spark, feed, history_of(feed, kept), hist_path, span_of=kept)
     finally:
         if owned:
@@ -105,5 +107,5 @@ def merge_into_history(spark: SparkSession, feed: HourlyFeed, rows: DataFrame, h
 
 def as_of_newest(batches: DataFrame) -> DataFrame:
     """One-row table with the Seoul date of the newest batch's fetch, as ``as_of``."""
-    newest = batches.agg(F.max(F.struct(*BATCH_ORDER)).alias("b"))
+    newest = batches.agg(F.max(F.struct(*FETCH_ORDER)).alias("b"))
     return newest.select(F.to_date(seoul_wall_clock(F.col("b.fetched_at"))).alias("as_of"))

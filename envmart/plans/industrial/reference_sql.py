@@ -15,7 +15,7 @@ def _num(c: str, alias: str) -> str:
 
 INDUSTRIAL_DAILY_CTE = PLANTS_CTE + f""",
 daily AS (
-  SELECT s.response_id, s.fetched_at, CAST(strptime(s.mesurede, '%Y%m%d') AS DATE) AS mesurede,
+  SELECT s.response_id, max(s.fetched_at) OVER (PARTITION BY s.response_id) AS batch_at, CAST(strptime(s.mesurede, '%Y%m%d') AS DATE) AS mesurede,
     {_num('s.item1', 'temperature')}, {_num('s.item3', 'pH')}, {_num('s.item5', 'NTU')},
     {_num('s.item7', 'electrical_conductivity')}, {_num('s.item9', 'alkalinity')},
     p.fltplt, p.fltpltnm, p.address, p.add_code
@@ -24,7 +24,7 @@ daily AS (
 ),
 daily_history AS (
   SELECT * EXCLUDE (rk) FROM (
-    SELECT *, rank() OVER (PARTITION BY mesurede, fltpltnm ORDER BY fetched_at, response_id) AS rk FROM daily
+    SELECT *, rank() OVER (PARTITION BY mesurede, fltpltnm ORDER BY batch_at, response_id) AS rk FROM daily
   ) WHERE rk = 1
 )"""
 
@@ -72,9 +72,9 @@ sheet_side AS (
   WHERE plant_name NOT IN (SELECT fltpltnm FROM plant_list)
 )
 SELECT side, fltplt, name,
-  regexp_replace(name, '[\s\p{Z}]+', '', 'g') IN (SELECT plant_name FROM plant_addresses) AS close_match
+  regexp_replace(name, '[\s\p{Z}]+', '', 'g') IN (SELECT regexp_replace(plant_name, '[\s\p{Z}]+', '', 'g') FROM plant_addresses) AS close_match
 FROM list_side
 UNION ALL
 SELECT side, fltplt, name,
-  regexp_replace(name, '[\s\p{Z}]+', '', 'g') IN (SELECT fltpltnm FROM plant_list) AS close_match
+  regexp_replace(name, '[\s\p{Z}]+', '', 'g') IN (SELECT regexp_replace(fltpltnm, '[\s\p{Z}]+', '', 'g') FROM plant_list) AS close_match
 FROM sheet_side"""

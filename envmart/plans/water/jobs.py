@@ -60,7 +60,7 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
 def current_by_metro(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
     """Current facility mart from one response (default: the newest), published and read back."""
     feed = read(spark, root, "water_feed")
-    rows = feed.where(F.col("response_id") == batch) if batch is not None else latest_batch(feed, hourly.BATCH_ORDER, "response_id")
+    rows = feed.where(F.col("response_id") == batch) if batch is not None else latest_batch(feed, hourly.FETCH_ORDER, "response_id")
     mart = marts.current_by_metro(clean_water(rows), _iso(spark, root))
     path = table_path(new_workspace(spark, "water_pollutants_current_by_metro"), "hourly_water_pollutants_current_by_metro")
     publish(mart, path)

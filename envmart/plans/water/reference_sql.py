@@ -2,7 +2,7 @@
 
 WATER_CLEANED_CTE = """
 water_clean AS (
-  SELECT response_id, fetched_at,
+  SELECT response_id, fetched_at, max(fetched_at) OVER (PARTITION BY response_id) AS batch_at,
     CASE WHEN occrrncDt IS NULL THEN NULL
          WHEN length(occrrncDt) = 10 AND CAST(substr(occrrncDt, 9, 2) AS INTEGER) BETWEEN 0 AND 24
          THEN strptime(substr(occrrncDt, 1, 8), '%Y%m%d') + to_hours(CAST(substr(occrrncDt, 9, 2) AS INTEGER))
@@ -16,7 +16,7 @@ water_clean AS (
 
 WATER_HISTORY_CTE = WATER_CLEANED_CTE + """,
 water_ranked AS (
-  SELECT *, rank() OVER (PARTITION BY datetime, facultyCode ORDER BY fetched_at, response_id) AS rk
+  SELECT *, rank() OVER (PARTITION BY datetime, facultyCode ORDER BY batch_at, response_id) AS rk
   FROM water_clean WHERE datetime IS NOT NULL AND facultyCode IS NOT NULL
 ),
 water_history AS (
