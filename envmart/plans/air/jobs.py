@@ -188,6 +188,16 @@ def conflicting_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return marts.conflicting_redeliveries(cleaned(spark, root))
 
 
+def reading_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each air reading with the time it was valid."""
+    return marts.reading_versions(cleaned(spark, root))
+
+
+def station_metro_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose metro spelling changes between responses."""
+    return marts.station_metro_changes(read(spark, root, "air_feed"))
+
+
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Records, missing-value marks and flagged readings per raw metro spelling and day."""
     return marts.feed_quality(read(spark, root, "air_feed"))

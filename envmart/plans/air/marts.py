@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envmart.functions.time import parse_hour24
@@ -42,11 +42,15 @@ def current_by_metro(batch: DataFrame, iso: DataFrame) -> DataFrame:
     return attach_iso(means, iso, "inner").select(CODE, "datetime", "metro", *AVG_COLUMNS)
 
 
-def total_by_metro(hist: DataFrame, iso: DataFrame, as_of: _dt.date | str) -> DataFrame:
-    """Station rows of the seven days up to ``as_of`` (and any later day), with ISO codes, by time."""
+def seven_days(hist: DataFrame, iso: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Station rows of the seven days up to ``as_of`` (and any later day), with ISO codes, in any order."""
     recent = trailing_days(hist.select(*COLUMNS), "datetime", as_of, 7)
-    tagged = attach_iso(recent, iso, "inner").select(*COLUMNS, CODE)
-    return order_by_time(tagged, "stationCode")
+    return attach_iso(recent, iso, "inner").select(*COLUMNS, CODE)
+
+
+def total_by_metro(hist: DataFrame, iso: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """The seven-day rows by time."""
+    return order_by_time(seven_days(hist, iso, as_of), "stationCode")
 
 
 def hourly_metro_means(hist: DataFrame, iso: DataFrame) -> DataFrame:
@@ -124,6 +128,42 @@ def conflicting_redeliveries(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def reading_versions(cleaned: DataFrame) -> DataFrame:
+    """Every version of each station-hour's values with the time it was valid and the deliveries that confirmed it.
+
+    Rows fetched at one time are one delivery, with the greatest value of each pollutant where they differ. A version ends
+    with the first delivery of other values; a value that returns starts a new version.
+    """
+    deliveries = require_time(cleaned).groupBy("datetime", "stationCode", "fetched_at").agg(*[F.max(m).alias(m) for m in MEASURES])
+    in_order = Window.partitionBy("datetime", "stationCode").orderBy("fetched_at")
+    numbered = deliveries.select(
+        "*", F.struct(*MEASURES).alias("now"), F.lag(F.struct(*MEASURES)).over(in_order).alias("before"), F.row_number().over(in_order).alias("at"),
+        F.count("*").over(Window.partitionBy("datetime", "stationCode")).alias("all"),
+    )
+    changes = numbered.where((F.col("at") == 1) | ~F.col("now").eqNullSafe(F.col("before")))
+    ends = F.coalesce(F.lead("at").over(in_order), F.col("all") + 1)
+    return changes.select(
+        "datetime", "stationCode", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_order).alias("valid_to"),
+        *MEASURES, (ends - F.col("at")).cast("long").alias("deliveries"),
+    )
+
+
+def station_metro_changes(feed: DataFrame) -> DataFrame:
+    """Spellings of the metro for stations that get different ones from different responses, with their extent."""
+    named = feed.where(F.col("sidoName").isNotNull()).groupBy("stationCode", "sidoName", "response_id").agg(
+        F.count("*").alias("rows"), F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched")
+    )
+    spellings = named.groupBy("stationCode", "sidoName").agg(
+        F.count("*").alias("responses"), F.sum("rows").alias("rows"), F.min("first_fetched").alias("first_fetched"),
+        F.max("last_fetched").alias("last_fetched"), F.min("response_id").alias("low"), F.max("response_id").alias("high"),
+    )
+    station = Window.partitionBy("stationCode")
+    # With several spellings and several responses, some two responses differ.
+    differs = (F.count("*").over(station) > 1) & (F.min("low").over(station) != F.max("high").over(station))
+    listed = spellings.withColumn("differs", differs).where("differs")
+    return listed.select("stationCode", "sidoName", "responses", "rows", "first_fetched", "last_fetched")
+
+
 def feed_quality(feed: DataFrame) -> DataFrame:
     """Per raw metro spelling and day: records, ``-`` cells, empty cells and flagged rows."""
     values = [F.col(VALUE_FIELDS[m]) for m in MEASURES]
@@ -210,10 +250,13 @@ __all__ = [
     "history",
     "hourly_metro_means",
     "pm_percentiles",
+    "reading_versions",
     "rejected_rows",
     "rollup_by_metro",
+    "seven_days",
     "station_completeness",
     "station_latest",
+    "station_metro_changes",
     "total_by_metro",
     "worst_hours",
 ]

@@ -21,10 +21,10 @@ from envmart.operators.joins import new_rows
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table (possibly empty) is stored at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema("any int").parquet(path)  # looks for the path only, no file is read
         return True
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+        if "PATH_NOT_FOUND" in str(e):
             return False
         raise
 
