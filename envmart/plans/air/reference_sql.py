@@ -171,3 +171,34 @@ r AS (
   FROM air_feed f LEFT JOIN names n ON n.air_name = f.sidoName
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+AIR_READING_VERSIONS_SQL = f"""WITH {AIR_CLEANED_CTE},
+deliveries AS (
+  SELECT datetime, stationCode, fetched_at, max(so2) AS so2, max(co) AS co, max(o3) AS o3, max(no2) AS no2, max(pm10) AS pm10, max(pm25) AS pm25
+  FROM air_clean WHERE datetime IS NOT NULL GROUP BY 1, 2, 3
+),
+marked AS (
+  SELECT *, row(so2, co, o3, no2, pm10, pm25) AS v, row_number() OVER w AS place, lag(row(so2, co, o3, no2, pm10, pm25)) OVER w AS p
+  FROM deliveries WINDOW w AS (PARTITION BY datetime, stationCode ORDER BY fetched_at)
+),
+runs AS (
+  SELECT *, sum(CASE WHEN place = 1 OR v IS DISTINCT FROM p THEN 1 ELSE 0 END) OVER (PARTITION BY datetime, stationCode ORDER BY fetched_at) AS version
+  FROM marked
+),
+versions AS (
+  SELECT datetime, stationCode, version, min(fetched_at) AS valid_from, any_value(v) AS v, count(*) AS deliveries,
+    max(so2) AS so2, max(co) AS co, max(o3) AS o3, max(no2) AS no2, max(pm10) AS pm10, max(pm25) AS pm25
+  FROM runs GROUP BY 1, 2, 3
+)
+SELECT datetime, stationCode, valid_from, lead(valid_from) OVER (PARTITION BY datetime, stationCode ORDER BY version) AS valid_to,
+       so2, co, o3, no2, pm10, pm25, deliveries
+FROM versions"""
+
+AIR_STATION_METRO_CHANGES_SQL = """
+SELECT stationCode, sidoName, COUNT(DISTINCT response_id) AS responses, COUNT(*) AS rows, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM air_feed f
+WHERE sidoName IS NOT NULL AND stationCode IN (
+  SELECT a.stationCode FROM (SELECT DISTINCT stationCode, sidoName, response_id FROM air_feed WHERE sidoName IS NOT NULL) a
+  GROUP BY a.stationCode HAVING COUNT(DISTINCT sidoName) > 1 AND COUNT(DISTINCT response_id) > 1
+)
+GROUP BY 1, 2"""

@@ -37,7 +37,8 @@ def daily_parts(rows: DataFrame, iso: DataFrame, day: Column, means: Sequence[st
     ``sums`` names the figure that each summed column gives. Rows without region or day are dropped.
     """
     columns = {m: m for m in means} | {c: f for c, f in (sums or {}).items()}
-    tagged = attach_iso(rows, iso, "inner", code_name="iso_code").withColumn("start", day).where("start is not null")
+    dated = rows.select("metro", day.alias("start"), *columns).where("start is not null")
+    tagged = attach_iso(dated, iso, "inner", code_name="iso_code")
     parts = [F.struct(F.sum(F.col(c).cast(EXACT)).alias("total"), F.count(c).alias("n")).alias(f) for c, f in columns.items()]
     wide = tagged.groupBy("iso_code", "start").agg(*parts)
     figures = F.explode(F.array(*[

@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from typing import Any
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,6 +52,17 @@ def expect(content_type: str) -> Validator:
     return check
 
 
+def expect_xml(status: int, ctype: str | None, body: str | None) -> str | None:
+    """A validator accepting status 200 with well-formed XML."""
+    error = expect("application/xml")(status, ctype, body)
+    if error is None:
+        try:
+            ElementTree.fromstring(body)
+        except ElementTree.ParseError:
+            return "parse"
+    return error
+
+
 def _resolve(request: dict[str, Any], transport: Transport, validate: Validator, attempts: int, delay: float):
     status = ctype = body = error = None
     used = 0
