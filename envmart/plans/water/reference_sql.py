@@ -96,3 +96,12 @@ GROUP BY 1, 2, 3"""
 
 WATER_WEEKLY_BY_METRO_SQL = _water_rollup("CAST(date_trunc('week', CAST(h.datetime AS DATE)) AS DATE)", "week")
 WATER_MONTHLY_BY_METRO_SQL = _water_rollup("CAST(date_trunc('month', CAST(h.datetime AS DATE)) AS DATE)", "month")
+
+WATER_STREAM_MARTS_SQL = f"""WITH newest AS (SELECT CAST(timezone('Asia/Seoul', max(fetched_at)) AS DATE) AS as_of FROM water_feed),
+rows AS (WITH {WATER_HISTORY_CTE}
+  SELECT i.iso_code AS ISO_3166_2_CODE, h.datetime, i.metro, h.facultyName, h.cl, h.pH, h.tb
+  FROM water_history h JOIN iso i ON i.metro = split_part(h.facultyAddr, ' ', 1)
+)
+SELECT 'current' AS mart, * FROM ({WATER_POLLUTANTS_CURRENT_BY_METRO_SQL})
+UNION ALL
+SELECT 'seven_day' AS mart, rows.* FROM rows, newest WHERE CAST(rows.datetime AS DATE) > newest.as_of - 7"""
