@@ -33,82 +33,120 @@ from envmart.llm.words import slices
 SPACE = "▁"
 #: Characters in a chunk of a long text.
 CHUNK = 1 << 16
-#: Word counts and states remembered by a worker; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Characters of words whose counts a worker remembers, twice; longer words than ``LONGEST`` are counted anew each time.
+REMEMBERED, LONGEST = 8 << 20, 64
+#: Transitions that a worker keeps; beyond that they are compiled again from what is known of tokens.
+TRANSITIONS = 1 << 20
 MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 #: The next run of spaces with the word after it.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
-class Transducer(dict):
-    """Number of tokens by word, where a word begins with its spaces.
+class Recent(dict):
+    """A mapping that forgets what has not been asked for since it was last filled up.
 
-    A state is what the next characters can depend on: the end of the text that may still grow
-    into a longer token, and for each position in it the last token there and how many
-    tokens fewer there were.
+    ``most`` bounds the characters of its keys, twice: entries live on in ``older`` until that is replaced, and move back when asked for.
     """
 
-    def __init__(self, ranks: dict[str, float]):
+    def __init__(self, most: int):
         super().__init__()
+        self.most, self.held, self.older = most, 0, {}
+
+    def keep(self, key, size: int, value) -> None:
+        if self.held >= self.most:
+            self.older = dict(self)
+            self.clear()
+            self.held = 0
+        self[key] = value
+        self.held += size
+
+
+class State:
+    """What the next characters can depend on: the end of the text that may still grow into a longer token,
+    and for each position in it the last token there and how many tokens fewer there were.
+
+    ``after`` links each letter to the state after it and the change in the number of tokens.
+    """
+
+    __slots__ = ("recent", "lasts", "after")
+
+    def __init__(self, recent: str, lasts: tuple):
+        self.recent, self.lasts, self.after = recent, lasts, {}
+
+
+class Transducer(Recent):
+    """Number of tokens by word, where a word begins with its spaces."""
+
+    def __init__(self, ranks: dict[str, float]):
+        super().__init__(REMEMBERED)
         self.ranks = ranks
         self.beginnings = {piece[:k] for piece in ranks for k in range(1, len(piece))}
-        self.start = ("", ((None, 0),))
-        self.steps: dict[tuple, dict[str, tuple[tuple, int]]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs = Recent(REMEMBERED)
+        self._restart()
+
+    def _restart(self) -> None:
+        self.start = State("", ((None, 0),))
+        self.states = {("", ((None, 0),)): self.start}
+        self.transitions = 0
 
     def __missing__(self, word: str) -> int:
-        state, count = self.run(self.start, word)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = count
+        count = self.older.get(word)
+        if count is None:
+            if self.transitions > TRANSITIONS:
+                self._restart()
+            count = self.run(self.start, word)[1]
+        if len(word) <= LONGEST:
+            self.keep(word, len(word), count)
         return count
 
-    def run(self, state: tuple, text: str) -> tuple[tuple, int]:
+    def run(self, state: State, text: str) -> tuple[State, int]:
         """State after ``text``, and the number of tokens that it adds."""
         total = 0
         for letter in text:
-            known = self.steps.get(state)
-            if known is None:
-                if len(self.steps) >= REMEMBERED:
-                    self.steps.clear()
-                known = self.steps[state] = {}
-            step = known.get(letter)
-            if step is None:
-                step = known[letter] = self._step(state, letter)
-            state, change = step
-            total += change
+            step = state.after.get(letter) or self._step(state, letter)
+            state = step[0]
+            total += step[1]
         return state, total
 
-    def _step(self, state: tuple, letter: str) -> tuple[tuple, int]:
-        recent, lasts = state
-        text = recent + letter
+    def _step(self, state: State, letter: str) -> tuple[State, int]:
+        text = state.recent + letter
         for at in range(len(text)):  # the longest token that fits
-            before, fewer = lasts[at]
+            before, fewer = state.lasts[at]
             token = text[at:]
             if (len(token) == 1 or token in self.ranks) and (before is None or self._neighbours(before, token)):
                 break
         change = (1 if token in self.ranks else len(token.encode())) - fewer
-        keep = next((k for k in range(len(text)) if text[k:] in self.beginnings), len(text))
-        after = [(last, less + change) for last, less in lasts[keep:]]
-        return (text[keep:], (*after, (token, 0))), change
+        keep = 0
+        while keep < len(text) and text[keep:] not in self.beginnings:
+            keep += 1
+        name = text[keep:], (*((last, less + change) for last, less in state.lasts[keep:]), (token, 0))
+        if name not in self.states:
+            self.states[name] = State(*name)
+        step = state.after[letter] = self.states[name], change
+        self.transitions += 1
+        return step
 
     def _neighbours(self, left: str, right: str) -> bool:
         """Whether merging the letters of both in order of rank ends with these two tokens."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._merged(left + right) == [left, right]
+            known = self.pairs.older.get((left, right))
+            if known is None:
+                known = self._merged(left + right) == [left, right]
+            self.pairs.keep((left, right), len(left) + len(right), known)
         return known
 
     def _merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while len(parts) > 1:
-            rank, at = max((self.ranks.get(a + b, -float("inf")), -k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == -float("inf"):
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, rank, none = list(text), self.ranks.get, -float("inf")
+        ranks = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := max(ranks)) > none:
+            at = ranks.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for k in (at - 1, at):  # only the new part's neighbours have changed
+                if 0 <= k < len(ranks):
+                    ranks[k] = rank(parts[k] + parts[k + 1], none)
         return parts
 
 

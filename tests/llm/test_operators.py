@@ -223,3 +223,25 @@ def test_license_notices(spark, nothing):
     found = licenses.notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == {(0, "MIT"), (1, "Apache-2.0")}
     assert licenses.notices(nothing).count() == 0
+
+
+def test_token_counts_stay_right_when_caches_turn_over(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL)
+    ranks = token_counts.read_ranks(path)
+    rng = random.Random(9)
+    texts = [made_up_text(rng, 30) for _ in range(40)] + ["".join(rng.choices("漢字學校大小中國", k=500)) for _ in range(20)]
+    whole = token_counts.Transducer(ranks)
+    want = [token_counts.count_tokens(t, whole) for t in texts]
+    monkeypatch.setattr(token_counts, "REMEMBERED", 200)
+    monkeypatch.setattr(token_counts, "TRANSITIONS", 300)
+    small = token_counts.Transducer(ranks)
+    assert [token_counts.count_tokens(t, small) for t in texts] == want
+    assert sum(map(len, small)) <= 300 and max(map(len, whole)) <= token_counts.LONGEST  # texts without spaces aren't kept
+
+
+def test_counted_keeps_rows_and_replaces_its_columns(spark, nothing):
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL))
+    rows = spark.createDataFrame([(1, "a b", 7), (2, None, 7), (3, "", 7), (1, "a b", 7)], "doc_id long, text string, n_tokens int")
+    found = sorted(tuple(r) for r in token_counts.counted(rows, ranks).select("doc_id", "n_bytes", "n_tokens").collect())
+    assert found == [(1, 3, 2), (1, 3, 2), (2, 0, 0), (3, 0, 0)]
+    assert token_counts.counted(nothing, ranks).count() == 0
