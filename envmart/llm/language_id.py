@@ -56,21 +56,23 @@ _MERGED = {
 _NAMES = list(SCRIPTS)
 _SCRIPT_STARTS = np.array(list(SCRIPTS.values()))
 _SCRIPT_IDS = np.array([_NAMES.index(_MERGED.get(n, n)) for n in _NAMES])
-_letters: list[np.ndarray] = []
+_kinds: list[np.ndarray] = []
 
 
-def _is_letter() -> np.ndarray:
-    """For every code point whether it is a letter or a mark on one."""
-    if not _letters:
-        _letters.append(np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(sys.maxunicode + 1)]))
-    return _letters[0]
+def _in_words(codes: np.ndarray) -> np.ndarray:
+    """Whether each code point is a letter, or a mark on one; marks on digits and symbols, as in emoji, are not."""
+    if not _kinds:
+        _kinds.append(np.array(["LM".find(unicodedata.category(chr(c))[0]) for c in range(sys.maxunicode + 1)], np.int8))
+    kinds = _kinds[0][codes]
+    bearers = np.maximum.accumulate(np.where(kinds == 1, 0, np.arange(len(codes))))
+    return kinds[bearers] == 0
 
 
 def _letter_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of every letter in lower case: trigram cell, script, and the starts of words and of texts' words."""
     codes = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
     ends = np.cumsum([len(t) + 1 for t in texts])
-    inside = _is_letter()[codes]
+    inside = _in_words(codes)
     plain = np.concatenate([[0], np.where(inside, codes, 0), [0]]).astype(np.uint64)
     key = (plain[:-2] << np.uint64(42)) ^ (plain[1:-1] << np.uint64(21)) ^ plain[2:]
     at = np.flatnonzero(inside)
@@ -141,7 +143,7 @@ class Model:
 
 
 def _word_begins(text: str) -> np.ndarray:
-    inside = _is_letter()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+    inside = _in_words(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
     return np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
 
 

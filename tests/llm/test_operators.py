@@ -245,3 +245,11 @@ def test_counted_keeps_rows_and_replaces_its_columns(spark, nothing):
     found = sorted(tuple(r) for r in token_counts.counted(rows, ranks).select("doc_id", "n_bytes", "n_tokens").collect())
     assert found == [(1, 3, 2), (1, 3, 2), (2, 0, 0), (3, 0, 0)]
     assert token_counts.counted(nothing, ranks).count() == 0
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = language_id.train(spark.createDataFrame([(1, "some english words", "s", "en")], DOCS))
+    texts = ["❤️", "1️⃣ 2️⃣", "́", "été", "नमस्ते"]
+    found = model.label(texts)
+    assert [label for label, *_ in found[:3]] == ["und"] * 3
+    assert found[3][0] == "en" and found[4][0] == "en"
