@@ -96,11 +96,17 @@ class Warehouse:
 
 
 def land_arrivals(warehouse: Warehouse, feeds: Iterable[str] = tuple(FEEDS)) -> list[_dt.date]:
-    """Land raw answers by the date on which the last of their rows was fetched; returns the first and last date."""
+    """Land raw answers by the date on which the last of their rows was fetched; returns the first and last date.
+
+    Dates up to the last landed one are left out, so a date should be landed once it is over.
+    """
 
     def land(feed: str) -> list[_dt.date]:
         rows = with_batch_time(warehouse.dimension(feed), FEEDS[feed]).withColumn("arrived", F.to_date(seoul_wall_clock("batch_at")))
-        rows.drop("batch_at").hint("rebalance", "arrived").write.partitionBy("arrived").parquet(warehouse.path(f"landing/{feed}"))
+        rows, path = rows.drop("batch_at"), warehouse.path(f"landing/{feed}")
+        last = warehouse.landed(feed).agg(F.max("arrived")).first()[0] if _exists(warehouse.spark, path) else None
+        unlanded = rows if last is None else rows.where(F.col("arrived") > F.lit(last))
+        unlanded.hint("rebalance", "arrived").write.mode("append").partitionBy("arrived").parquet(path)
         span = warehouse.landed(feed).agg(F.min("arrived"), F.max("arrived")).first()
         return [d for d in span if d is not None]
 
@@ -109,6 +115,14 @@ def land_arrivals(warehouse: Warehouse, feeds: Iterable[str] = tuple(FEEDS)) ->
     return days[:1] + days[-1:]
 
 
+def create_tables(warehouse: Warehouse) -> None:
+    """Create the raw tables that don't exist yet."""
+    for name, schema in RAW.items():
+        ensure_table(warehouse.spark, warehouse.path(name), StructType([*schema.fields, StructField("run_date", DateType())]), ["run_date"])
+    for name in ("air_quality_load", "water_pollutants_load"):
+        ensure_table(warehouse.spark, warehouse.path(f"{name}_newest"), RAW[name])
+
+
 def _merged(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that merging whole answers in order adds to ``history``."""
     return first_batch_rows(new_rows(rows, history, keys), keys, BATCH_ORDER)
@@ -181,11 +195,8 @@ def run_days(warehouse: Warehouse, interrupted: Iterable[_dt.date] = ()) -> None
     On ``interrupted`` days publishing breaks off after the first mart and isn't repeated.
     """
     stops = set(interrupted)
+    create_tables(warehouse)
     span = land_arrivals(warehouse)
-    for name, schema in RAW.items():
-        ensure_table(warehouse.spark, warehouse.path(name), StructType([*schema.fields, StructField("run_date", DateType())]), ["run_date"])
-    for name in ("air_quality_load", "water_pollutants_load"):
-        ensure_table(warehouse.spark, warehouse.path(f"{name}_newest"), RAW[name])
 
     def stop(mart: str) -> None:
         raise InterruptedError(mart)

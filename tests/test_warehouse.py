@@ -63,7 +63,10 @@ def test_daily_runs_end_like_one_load(spark, few_days, tmp_path):
 
     # A run that is repeated after it broke off stores the same rows again.
     before = rows_of(house.raw("air_quality_load"))
+    landed = house.landed("air_feed").count()
+    daily.land_arrivals(house)
     daily.load_day(house, DAYS[-1])
+    assert house.landed("air_feed").count() == landed == spark.read.parquet(f"{few_days}/air_feed.parquet").count()
     assert rows_of(house.raw("air_quality_load")) == before
 
 
