@@ -132,9 +132,9 @@ def test_water_stream_publishes_both_marts(spark, data_root):
     ws = new_workspace(spark, "test_water_marts")
     paths = stream_jobs.paths_in(ws, table_path(ws, "inbox"))
     feed.coalesce(1).write.parquet(paths.inbox)
-    got = stream_jobs.water_ingest_and_republish(spark, paths, feed.schema, metros, ws)
+    both = stream_jobs.water_ingest_and_republish(spark, paths, feed.schema, metros, ws)
+    got, total = (both.where(F.col("mart") == mart).drop("mart") for mart in ("current", "seven_day"))
     assert _bag(got, got.columns) == _bag(water.current_by_metro(spark, data_root), got.columns)
-    total = spark.read.parquet(table_path(ws, "hourly_water_pollutants_total_by_metro"))
     as_of = hourly.as_of_newest(clean_water(feed)).first()[0]
     want = water.marts.total_by_metro(water.history(spark, data_root), iso_dimension(metros), as_of)
     assert _bag(total, total.columns) == _bag(want, total.columns)

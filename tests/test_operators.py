@@ -101,7 +101,7 @@ def test_default_iso_dimension_matches_region_table(spark, data_root):
     assert sorted(map(tuple, default_iso_dimension(spark).collect())) == sorted(map(tuple, table.collect()))
 
 
-def test_bill_attempts_after_the_third_do_not_count(spark):
+def test_bill_attempts_after_the_third_are_reported_but_not_loaded(spark):
     from envmart.plans.energy.bill import decode, fetch_outcomes
 
     # Made-up answers for the test: three failures, then a good answer that comes too late.
@@ -112,7 +112,7 @@ def test_bill_attempts_after_the_third_do_not_count(spark):
         rows, "year_month string, district_code long, attempt int, status int, content_type string, body string")
     assert [tuple(r)[:3] for r in decode(attempts).collect()] == [("202301", 2, 5)]
     counted = {r["district_code"]: (r["attempts"], r["ok"], r["final_status"]) for r in fetch_outcomes(attempts).collect()}
-    assert counted == {1: (3, False, 500), 2: (2, True, 200)}
+    assert counted == {1: (4, True, 200), 2: (2, True, 200)}
 
 
 def test_latest_reading_of_each_station(spark):

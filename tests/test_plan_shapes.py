@@ -31,7 +31,7 @@ def test_history_merge_has_no_python(spark, data_root):
 
 def test_merge_aggregates_partially_before_the_shuffle(spark, data_root):
     plan = _plan(air.history(spark, data_root))
-    partial = plan.find("partial_min(struct(fetched_at")
+    partial = plan.find("partial_min(struct(batch_at")
     shuffle_by_key = plan.find("Exchange hashpartitioning(datetime")
     assert partial > 0 and shuffle_by_key > 0
     # In the plan text the operator above an exchange is printed first, so the

@@ -1,5 +1,6 @@
 """End-to-end jobs on the small feed tables, checked against their reference SQL."""
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -17,6 +18,8 @@ from envmart.plans.regional import jobs as regional
 from envmart.plans.regional import reference_sql as regional_sql
 from envmart.plans.solar import jobs as solar
 from envmart.plans.solar import reference_sql as solar_sql
+from envmart.plans.warehouse import checks, figures
+from envmart.plans.warehouse import reference_sql as warehouse_sql
 from envmart.plans.water import jobs as water
 from envmart.plans.water import reference_sql as water_sql
 
@@ -71,6 +74,15 @@ CASES = [
     (regional.metro_vocabulary_conform, regional_sql.METRO_VOCABULARY_CONFORM_SQL),
     (regional.request_windows_job, regional_sql.REQUEST_WINDOWS_SQL),
     (regional.feed_lateness_report, regional_sql.FEED_LATENESS_REPORT_SQL),
+    (checks.mart_source_check, warehouse_sql.MART_SOURCE_CHECK_SQL),
+    (figures.regional_dashboard_figures, warehouse_sql.REGIONAL_DASHBOARD_FIGURES_SQL),
+    (air.reading_versions, air_sql.AIR_READING_VERSIONS_SQL),
+    (air.station_metro_changes, air_sql.AIR_STATION_METRO_CHANGES_SQL),
+    (industrial.revisions_job, industrial_sql.INDUSTRIAL_REVISIONS_SQL),
+    (industrial.weekly_by_plant_job, industrial_sql.INDUSTRIAL_WEEKLY_BY_PLANT_SQL),
+    (solar.csv_positional_load, solar_sql.SOLAR_CSV_POSITIONAL_LOAD_SQL),
+    (bill.request_grid_job, energy_sql.BILL_REQUEST_GRID_SQL),
+    (electricity.request_grid_job, energy_sql.ELECTRICITY_REQUEST_GRID_SQL),
 ]
 
 
@@ -79,6 +91,8 @@ def _norm(v):
         return "nan" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone().replace(tzinfo=None)  # Spark returns instants in local time
     return v
 
 
