@@ -1,14 +1,17 @@
 """Find benchmark items that leaked into documents, up to a few edits.
 
-An item of m characters that occurs in a text with at most e edits shares at least
-``m + 1 - q - q * e`` runs of q characters with it, and their positions differ by nearly the
+An item with n different runs of q characters that occurs in a text with at most e edits shares at
+least ``n - q * e`` of them with it, and their positions differ by nearly the
 same amount, give or take e. So shared runs are counted from each diagonal band on, as far as e edits
 reach; bands that reach the bound are regions that may hold the item, and a banded alignment decides.
+Runs of one repeated character, as in indents and ruled lines, say nothing and are not counted.
 
-Letters are compared without regard to ASCII case, and all white space is alike. Items that are
-null or shorter than ``MIN_BYTES`` are never searched: they would match clean texts. Null
+Letters are compared without regard to ASCII case, and all white space is alike. Items shorter
+than ``MIN_BYTES`` would match parts of clean sentences, so they are found where they are a whole line or a whole
+text, without edits. Items that are null or have no letter and no digit hold nothing to find. Null
 and empty documents have no leaks; repeated documents and items get equal
-results. Extra columns are kept; a column named ``leaks`` is replaced.
+results. Very long texts are searched whole, in stretches that overlap by the longest item.
+Extra columns are kept; a column named ``leaks`` is replaced.
 """
 
 from __future__ import annotations
@@ -20,16 +23,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envmart.llm.storage import table
+from envmart.llm.storage import stored, table
 from envmart.llm.words import slices, utf8
 
 #: Length of the compared runs, in bytes.
 Q = 12
 #: Edits allowed for each byte of an item.
 EDIT_RATE = 0.05
+#: Shorter items must be a whole line or text.
 MIN_BYTES = 32
 #: Bytes of items searched in one pass over the documents; more items take more passes.
 PASS_BYTES = 2 << 20
+#: Passes in a row before their result is written; each holds its items in a Python worker of its own.
+PASSES_AT_ONCE = 8
+#: Shared runs looked at together.
+MATCHES = 1 << 20
 #: Diagonals from one band to the next.
 BAND = 16
 #: Regions aligned at once.
@@ -39,6 +47,7 @@ LEAKS = "array<struct<item_id:long,edits:int,start:int,end:int>>"
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
+_LETTER_OR_DIGIT = r"[^\x00-/:-@\[-`{-\x7f]"
 
 
 def _runs(data: np.ndarray) -> np.ndarray:
@@ -49,6 +58,13 @@ def _runs(data: np.ndarray) -> np.ndarray:
     return (eight[:n] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[Q - 8 : Q - 8 + n] * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def _telling(item: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Where each different run of an item begins first, without runs of one repeated character."""
+    at = np.sort(np.unique(runs, return_index=True)[1])
+    changes = np.append(0, np.cumsum(item[1:] != item[:-1]))
+    return at[changes[at + Q - 1] > changes[at]]
+
+
 class ItemIndex:
     """The runs of all items of one pass, and their alignment with regions of text."""
 
@@ -56,39 +72,68 @@ class ItemIndex:
         self.ids = np.array(ids, np.int64)
         self.items = [_FOLD[np.frombuffer(t.encode(), np.uint8)] for t in texts]
         self.sizes = np.array([len(i) for i in self.items], np.int64)
-        self.edits = np.minimum((self.sizes * EDIT_RATE).astype(np.int64), (self.sizes - Q) // Q)
-        self.least = self.sizes + 1 - Q - Q * self.edits
         runs = [_runs(i) for i in self.items]
-        order = np.argsort(np.concatenate(runs), kind="stable")
-        self.owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order]
-        self.place = np.concatenate([np.arange(len(r)) for r in runs])[order]
-        self.keys, self.first, self.count = np.unique(np.concatenate(runs)[order], return_index=True, return_counts=True)
+        places = [_telling(i, r) if len(i) >= MIN_BYTES else np.empty(0, np.int64) for i, r in zip(self.items, runs)]
+        different = np.array([len(p) for p in places], np.int64)
+        self.edits = np.minimum((self.sizes * EDIT_RATE).astype(np.int64), np.maximum(different - 1, 0) // Q)
+        self.least = different - Q * self.edits
+        self.reach = int((self.sizes + self.edits).max()) + BAND
+        self.lines: dict[bytes, list[int]] = {}
+        for k in np.flatnonzero(different == 0).tolist():
+            self.lines.setdefault(self.items[k].tobytes().strip(), []).append(k)
+        self.longest_line = max(map(len, self.lines), default=0)
+        hashes = np.concatenate([r[p] for r, p in zip(runs, places)])
+        order = np.argsort(hashes, kind="stable")
+        self.owner = np.repeat(np.arange(len(runs)), different)[order]
+        self.place = np.concatenate(places)[order]
+        self.keys, self.first, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.keys >> np.uint64(44)] = True
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """For each text between ``offsets`` the items found in it."""
-        found: list[dict[int, dict]] = [{} for _ in offsets[1:]]
+        found = [self._whole_lines(data[a:b].tobytes()) if self.lines else {} for a, b in zip(offsets[:-1], offsets[1:])]
         data = _FOLD[data]
         runs = _runs(data)
         at = np.flatnonzero(self.seen[runs >> np.uint64(44)])
         key = np.minimum(np.searchsorted(self.keys, runs[at]), len(self.keys) - 1)
         same = self.keys[key] == runs[at]
         at, key = at[same], key[same]
-        if len(at):
-            times = self.count[key]
-            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            entry = np.repeat(self.first[key], times) + within
-            at, item = np.repeat(at, times), self.owner[entry]
-            text = np.searchsorted(offsets, at, "right") - 1
-            for t, i, edits, start, end in self._aligned(data, offsets, *self._regions(at, text, item, at - self.place[entry])):
+        total = np.cumsum(self.count[key])
+        begin = 0
+        while begin < len(at):
+            stop = max(begin + 1, int(np.searchsorted(total, total[begin] + MATCHES)))
+            # What begins before ``stop`` is seen to its end.
+            seen = slice(begin, int(np.searchsorted(at, at[stop - 1] + self.reach, "right")))
+            for t, i, edits, start, end in self._aligned(data, offsets, *self._regions(offsets, at[seen], key[seen])):
                 best = found[t].get(i)
                 if best is None or (edits, start) < (best["edits"], best["start"]):
                     found[t][i] = {"item_id": int(self.ids[i]), "edits": edits, "start": start, "end": end}
+            begin = stop
         return [list(f.values()) for f in found]
 
-    def _regions(self, at: np.ndarray, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray):
+    def _whole_lines(self, text: bytes) -> dict[int, dict]:
+        """Short items that are a line of the text or all of it, each where it comes first."""
+        found: dict[int, dict] = {}
+        at = 0
+        for line in [*text.split(b"\n"), text]:
+            if line is text:
+                at = 0
+            own = line.strip()
+            if own and len(own) <= self.longest_line:
+                for i in self.lines.get(_FOLD[np.frombuffer(own, np.uint8)].tobytes(), ()):
+                    start = at + len(line) - len(line.lstrip())
+                    found.setdefault(i, {"item_id": int(self.ids[i]), "edits": 0, "start": start, "end": start + len(own)})
+            at += len(line) + 1
+        return found
+
+    def _regions(self, offsets: np.ndarray, at: np.ndarray, key: np.ndarray):
         """Text, item and band wherever the diagonals from a band on share enough runs with an item."""
+        times = self.count[key]
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        entry = np.repeat(self.first[key], times) + within
+        at, item = np.repeat(at, times), self.owner[entry]
+        text, diagonal = np.searchsorted(offsets, at, "right") - 1, at - self.place[entry]
         order = np.lexsort((diagonal, item, text))
         text, item, diagonal = text[order], item[order], diagonal[order]
         band = diagonal // BAND
@@ -141,12 +186,14 @@ class ItemIndex:
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``leaks``: the items found, their edits and where they are, in bytes of UTF-8."""
     docs = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
-    items = benchmark.select("item_id", "text").filter(F.octet_length("text") >= MIN_BYTES)
+    items = benchmark.select("item_id", "text").filter(F.col("text").rlike(_LETTER_OR_DIGIT))
     passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
         if len(part):
             docs = _searched(docs, ItemIndex(part["item_id"].fillna(-1).tolist(), part["text"].tolist()))
+        if k % PASSES_AT_ONCE == PASSES_AT_ONCE - 1 and k + 1 < passes:
+            docs = stored(docs, "searched")
     return docs
 
 
