@@ -3,12 +3,12 @@
 Every capture is written as three records: the request, the response and metadata. A page
 whose payload equals that of an earlier page is written as a revisit without the
 payload. Reading joins requests and metadata to their response or revisit through
-``WARC-Concurrent-To`` and gives one nested row for each capture.
+``WARC-Concurrent-To``, whichever of the two names the other, and gives one nested row for each capture.
 
 A null page gives an empty payload, a null address an empty target. Rows that repeat an id
 and a payload are all written in full if the id is the smallest with that payload. An
 empty table gives an empty archive. Requests and metadata that belong to no response
-are left out when reading; missing ones are null. Extra columns are ignored.
+are left out when reading; missing ones are null. Very long pages are kept whole. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envmart.llm.storage import table
+from envmart.llm.storage import stored, table
 from envmart.workspace import new_workspace, table_path
 
 #: A record ends with two empty lines, and the next one follows at once.
@@ -32,7 +33,7 @@ RECORDS_PER_FILE = 6000
 #: Smallest payload, in bytes, that a revisit may stand for.
 MIN_REVISIT_BYTES = 0
 RECORD_SCHEMA = (
-    "record_id string, type string, concurrent_to string, target_uri string, payload_digest string, "
+    "record_id string, type string, concurrent_to array<string>, target_uri string, payload_digest string, "
     "payload_bytes long, payload string, fields map<string,string>"
 )
 
@@ -89,6 +90,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYT
         "compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
+_CONCURRENT = re.compile(rb"^warc-concurrent-to:[ \t]*([^\r\n]*[^\s])", re.I | re.M)
+
+
 def _fields(lines: bytes) -> dict[str, str]:
     pairs = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n"))
     return {key.strip().lower(): value.strip() for key, colon, value in pairs if colon}
@@ -104,7 +108,8 @@ def parse_archive(content: bytes, with_payload: bool = True) -> Iterator[dict]:
         end = body + int(headers["content-length"])
         kind, block = headers["warc-type"], data[body:end]
         record = {
-            "record_id": headers["warc-record-id"], "type": kind, "concurrent_to": headers.get("warc-concurrent-to"),
+            "record_id": headers["warc-record-id"], "type": kind,
+            "concurrent_to": [name.decode("utf-8", "replace") for name in _CONCURRENT.findall(data[at:body])],
             "target_uri": headers.get("warc-target-uri"), "fields": list(_fields(block).items()) if kind == "metadata" else None,
             "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
         }
@@ -126,8 +131,8 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
     schema = spark.createDataFrame([], RECORD_SCHEMA).schema
     names = schema.names
     types = pa.schema([
-        (n, pa.int64() if n == "payload_bytes" else pa.map_(pa.string(), pa.string()) if n == "fields" else pa.string())
-        for n in names
+        (n, {"payload_bytes": pa.int64(), "fields": pa.map_(pa.string(), pa.string()), "concurrent_to": pa.list_(pa.string())}
+         .get(n, pa.string())) for n in names
     ])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,11 +152,13 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
 def captures(records: DataFrame) -> DataFrame:
     """One row for each response or revisit, with its ``request`` and ``metadata`` nested."""
     answers = records.filter(F.col("type").isin("response", "revisit"))
+    named_by_answer = answers.select(F.col("record_id").alias("answer"), F.explode("concurrent_to").alias("record_id"))
 
     def beside(kind: str, *columns: str) -> DataFrame:
-        own = records.filter((F.col("type") == kind) & F.col("concurrent_to").isNotNull())
-        one = F.min_by(F.struct("record_id", *columns), "record_id").alias(kind)
-        return own.groupBy(F.col("concurrent_to").alias("record_id")).agg(one)
+        own = records.filter(F.col("type") == kind).select("record_id", "concurrent_to", F.struct("record_id", *columns).alias(kind))
+        pairs = own.select(F.explode("concurrent_to").alias("answer"), kind).union(
+            own.join(named_by_answer, "record_id").select("answer", kind))
+        return pairs.groupBy(F.col("answer").alias("record_id")).agg(F.min_by(kind, f"{kind}.record_id").alias(kind))
 
     return (
         answers.drop("concurrent_to", "fields")
@@ -165,7 +172,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(new_workspace(spark, "llm"), "warc")
     write_archives(table(spark, root, "pages"), path)
     fields = F.col("metadata.fields")
-    return captures(read_records(spark, path, with_payload=False)).select(
+    records = stored(read_records(spark, path, with_payload=False), "records")
+    return captures(records).select(
         fields["page-id"].cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         F.col("type").alias("record_type"), F.try_element_at(fields, F.lit("refers-to-page-id")).cast("long").alias("refers_to"),
         "target_uri",
