@@ -1,5 +1,5 @@
 """Structured Streaming ingest of hourly feeds with exactly-once merges."""
 
-from envmart.streaming.ingest import IngestPaths, history_table, ingest, metro_means_table
+from envmart.streaming.ingest import IngestPaths, history_files, history_table, ingest, metro_means_table
 
-__all__ = ["IngestPaths", "history_table", "ingest", "metro_means_table"]
+__all__ = ["IngestPaths", "history_files", "history_table", "ingest", "metro_means_table"]
