@@ -29,7 +29,7 @@ SPAN_END = _dt.datetime(2024, 2, 1, 0, 0)
 
 def history(cleaned: DataFrame) -> DataFrame:
     """The insert-only station history after applying every batch in order."""
-    return first_batch_rows(with_batch_time(cleaned, "response_id"), KEYS, BATCH_ORDER).drop("batch_at")
+    return first_batch_rows(with_batch_time(cleaned, "response_id", few=True), KEYS, BATCH_ORDER).drop("batch_at")
 
 
 def current_by_metro(batch: DataFrame, iso: DataFrame) -> DataFrame:
@@ -116,8 +116,10 @@ def station_latest(hist: DataFrame) -> DataFrame:
 
 def conflicting_redeliveries(cleaned: DataFrame) -> DataFrame:
     """Station-hours delivered more than once with differing readings, and the batch kept."""
-    keyed = with_batch_time(cleaned, "response_id").where(F.col("datetime").isNotNull() & F.col("stationCode").isNotNull())
-    out = keyed.groupBy("datetime", "stationCode").agg(
+    keyed = cleaned.where(F.col("datetime").isNotNull() & F.col("stationCode").isNotNull())
+    again = keyed.groupBy(*KEYS).agg(F.count("*").alias("rows")).where("rows > 1").select(*KEYS)  # most come once and can't differ
+    several = with_batch_time(cleaned, "response_id", few=True).join(again, KEYS, "left_semi")
+    out = several.groupBy("datetime", "stationCode").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("response_id").alias("batches"),
         F.count_distinct(F.struct(*MEASURES)).alias("readings"),

@@ -1,4 +1,4 @@
-"""Landing files: one header CSV folder per batch.
+"""Landing files: one folder of header CSV files per batch, compressed since they repeat names and times in every line.
 
 ``NULL`` is written as an empty field, empty text as a quoted one, and text untrimmed, so a
 read with ``sources.csv.CSV_READ_OPTIONS`` gives back the same rows. Writing a
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "compression": "gzip",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

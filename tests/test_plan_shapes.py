@@ -59,3 +59,21 @@ def test_history_reads_prune_day_partitions(spark, data_root):
     recent = WATER_FEED.read_history(spark, path).where(F.col(hourly.DAY) >= F.lit("2024-01-22").cast("date"))
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+
+
+def test_only_repeated_deliveries_are_compared(spark, data_root):
+    plan = _plan(air.conflicting_redeliveries(spark, data_root))
+    assert 0 < plan.find("Expand") < plan.find("LeftSemi")  # printed above the join that it reads
+
+
+def test_rows_of_unshared_keys_are_not_shuffled(spark):
+    from envmart.plans.hourly import first_deliveries
+
+    rows = spark.sql("SELECT id AS key, id % 3 AS response_id, timestamp'2024-01-05' AS fetched_at FROM range(9)")
+    again = spark.sql("SELECT 0L AS key, 2L AS response_id, timestamp'2024-01-06' AS fetched_at")
+    with first_deliveries(rows, ["key"]) as first:
+        assert "Exchange" not in _plan(first) and first.count() == 9
+    with first_deliveries(rows.union(again), ["key"]) as first:
+        assert "SortMergeJoin" not in _plan(first) and first.where("key = 0").first().response_id == 0 and first.count() == 9
+    with first_deliveries(again, ["key"], rows) as first:
+        assert first.isEmpty()
