@@ -224,23 +224,20 @@ def distinct_stations_approx(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def pm_percentiles(hist: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of PM10 and PM2.5 per metro and day."""
+def pm_percentiles(hist: DataFrame) -> DataFrame:
+    """Median and 90th percentile of PM10 and PM2.5 per metro and day: the value at rank ``ceil(p * n)``.
+
+    Readings are counted by value first, so no task holds the readings of a group.
+    """
     usable = require_time(hist).where(F.col("metro").isNotNull())
-    out = usable.groupBy("metro", F.to_date("datetime").alias("day")).agg(
-        F.percentile_approx("pm10", [0.5, 0.9], accuracy).alias("p10"),
-        F.percentile_approx("pm25", [0.5, 0.9], accuracy).alias("p25"),
-        F.count("pm10").alias("n10"),
-        F.count("pm25").alias("n25"),
-    )
-    return out.where((F.col("n10") > 0) | (F.col("n25") > 0)).select(
-        "metro",
-        "day",
-        F.get("p10", 0).alias("pm10_p50"),
-        F.get("p10", 1).alias("pm10_p90"),
-        F.get("p25", 0).alias("pm25_p50"),
-        F.get("p25", 1).alias("pm25_p90"),
-    )
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("name"), F.col(m).alias("value")) for m in ("pm10", "pm25")]))
+    group = ["metro", "day", "name"]
+    values = usable.select("metro", F.to_date("datetime").alias("day"), each.alias("r")).select("metro", "day", "r.*").where("value IS NOT NULL")
+    counts = values.groupBy(*group, "value").agg(F.count("*").alias("n"))
+    all_values = Window.partitionBy(*group).orderBy("value")
+    ranked = counts.select(*group, "value", F.sum("n").over(all_values).alias("upto"), F.sum("n").over(Window.partitionBy(*group)).alias("all"))
+    at = lambda name, tenths: F.min(F.when((F.col("name") == name) & (F.col("upto") * 10 >= F.col("all") * tenths), F.col("value")))
+    return ranked.groupBy("metro", "day").agg(*[at(m, t).alias(f"{m}_p{t}0") for m in ("pm10", "pm25") for t in (5, 9)])
 
 
 __all__ = [

@@ -77,3 +77,10 @@ def test_rows_of_unshared_keys_are_not_shuffled(spark):
         assert "SortMergeJoin" not in _plan(first) and first.where("key = 0").first().response_id == 0 and first.count() == 9
     with first_deliveries(again, ["key"], rows) as first:
         assert first.isEmpty()
+
+
+def test_percentiles_hold_counts_not_readings(spark):
+    rows = spark.sql("SELECT 'm' AS metro, timestamp_ntz'2024-01-05 01:00:00' AS datetime, CAST(id AS double) AS pm10, CAST(NULL AS double) AS pm25 FROM range(1, 12)")
+    found = marts.pm_percentiles(rows)
+    assert "ObjectHashAggregate" not in _plan(found)
+    assert [tuple(r)[2:] for r in found.collect()] == [(6.0, 10.0, None, None)]
