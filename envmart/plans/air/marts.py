@@ -115,7 +115,10 @@ def station_latest(hist: DataFrame) -> DataFrame:
 
 
 def conflicting_redeliveries(cleaned: DataFrame) -> DataFrame:
-    """Station-hours delivered more than once with differing readings, and the batch kept."""
+    """Station-hours delivered more than once with differing readings, and the batch kept.
+
+    Only rows of station-hours that came again are compared, so the others are neither sorted nor shuffled whole.
+    """
     keyed = cleaned.where(F.col("datetime").isNotNull() & F.col("stationCode").isNotNull())
     again = keyed.groupBy(*KEYS).agg(F.count("*").alias("rows")).where("rows > 1").select(*KEYS)  # most come once and can't differ
     several = with_batch_time(cleaned, "response_id", few=True).join(again, KEYS, "left_semi")
