@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from envmart.sinks.tables import unsorted_writes
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -29,11 +30,12 @@ def write_landing(df: DataFrame, root: str, batch_col: str = "batch_id") -> None
     Rows are rebalanced by batch, so a batch lands in few files and one much larger than
     the rest is split over several writers by its size.
     """
-    (
-        df.hint("rebalance", batch_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_WRITE_OPTIONS)
-        .partitionBy(batch_col)
-        .csv(root)
-    )
+    with unsorted_writes(df.sparkSession):
+        (
+            df.hint("rebalance", batch_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**CSV_WRITE_OPTIONS)
+            .partitionBy(batch_col)
+            .csv(root)
+        )

@@ -53,3 +53,22 @@ def test_large_batch_is_split_over_several_files(spark):
     files = read_csv(spark, path, SCHEMA).where("batch_id = '2024-01-01_01'").select("_metadata.file_name").distinct()
     assert files.count() > 1
     assert sorted(tuple(r) for r in read_csv(spark, path, SCHEMA).collect()) == sorted(rows)
+
+
+def test_partitioned_writes_do_not_sort_whole_rows(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from envmart.sinks.tables import merge_insert_only, unsorted_writes
+
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    for kind in ("csv", "parquet"):
+        write = getattr(DataFrameWriter, kind)
+        monkeypatch.setattr(DataFrameWriter, kind, lambda self, *a, write=write, **k: (seen.append(int(spark.conf.get(name))), write(self, *a, **k))[1])
+    rows = spark.createDataFrame([(k, f"b{k % 3}") for k in range(30)], "value long, batch_id string")
+    write_landing(rows, str(tmp_path / "landing"))
+    merge_insert_only(spark, rows, str(tmp_path / "table"), ["value"], ["batch_id"])
+    assert seen[0] > 0 and seen[-1] > 0
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 30
+    with unsorted_writes(spark), unsorted_writes(spark):
+        pass
+    assert spark.conf.get(name) == "0"
