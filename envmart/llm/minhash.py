@@ -160,7 +160,7 @@ def neighbourhoods(met: DataFrame, rooted: DataFrame, classes: DataFrame, percen
 
     placed = stored(met.select("bucket", "set_id").join(rooted, "set_id"), "placed")
     live = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
-    rows = placed.join(live, "bucket").join(classes.select("set_id", "signature"), "set_id")
+    rows = stored(placed.join(live, "bucket").join(classes.select("set_id", "signature"), "set_id"), "apart")
     found = _dealt(rows, "bucket", F.lit(1), PIECE, ["signature"]).mapInArrow(compare, "a long, b long")
     return connected(found).select(F.col("node").alias("root"), F.col("root").alias("place"))
 
@@ -191,14 +191,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def missing_links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar sets of a neighbourhood whose components are apart.
+    """Pairs of components, by their roots, that similar sets of a neighbourhood connect.
 
     ``near`` has ``set_id``, ``root`` and ``place``.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, "work"):
-            asks, root, ids = run.column("asks").to_numpy(zero_copy_only=False), run.column("root").to_numpy(), run.column("set_id").to_numpy()
+            asks, root = run.column("asks").to_numpy(zero_copy_only=False), run.column("root").to_numpy()
             sizes = run.column("shingles").value_lengths().to_numpy()
             values, shingles = np.unique(run.column("shingles").flatten().to_numpy(), return_inverse=True)
             starts = np.cumsum([0, *sizes])
@@ -212,12 +212,12 @@ def missing_links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 own[shingles[starts[k] : starts[k + 1]]] = 1
                 common = np.add.reduceat(own[offered], firsts).astype(np.int64)
                 enough = (100 * common >= percent * (sizes[k] + sizes[answers] - common)) & (root[answers] != root[k])
-                _, one = np.unique(root[answers][enough], return_index=True)  # one link to each component will do
-                if len(one):
-                    yield pa.record_batch({"a": pa.array(np.full(len(one), ids[k])), "b": pa.array(ids[answers][enough][one])})
+                others = np.unique(root[answers][enough])
+                if len(others):
+                    yield pa.record_batch({"a": pa.array(np.full(len(others), root[k])), "b": pa.array(others)})
 
     rows = near.join(sets, "set_id")
-    return stored(_dealt(rows, "place", F.size("shingles"), PIECE_SHINGLES, ["shingles"]).mapInArrow(compare, "a long, b long"), "missing")
+    return _dealt(rows, "place", F.size("shingles"), PIECE_SHINGLES, ["shingles"]).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -241,8 +241,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     near = stored(rooted.join(neighbourhoods(met, rooted, classes, percent), "root"), "near")
     rest = missing_links(near, full_sets(near.select("set_id"), classes, docs, width), percent)
 
-    roots = connected(links.union(rest)).withColumnRenamed("node", "set_id")
-    named = stored(classes.select("set_id", "least").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "named")
+    joined = connected(rest).select(F.col("node").alias("root"), F.col("root").alias("group"))
+    named = classes.select("set_id", "least").join(rooted, "set_id").join(joined, "root", "left")
+    named = stored(named.select("set_id", "least", F.coalesce("group", "root").alias("root")), "named")
     groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
     names = named.join(groups, "root").select("set_id", "component_id")
     found = rows.filter("n_shingles > 0").join(names, "set_id").select("doc_id", "n_shingles", "component_id")
