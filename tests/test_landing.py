@@ -72,3 +72,19 @@ def test_partitioned_writes_do_not_sort_whole_rows(spark, tmp_path, monkeypatch)
     with unsorted_writes(spark), unsorted_writes(spark):
         pass
     assert spark.conf.get(name) == "0"
+
+
+def test_small_tables_are_kept_in_few_partitions(spark):
+    from envmart.sinks.tables import persisted
+
+    name = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before, partitions = spark.conf.get(name), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        kept = persisted(spark.range(20).groupBy("id").count())
+        assert kept.count() == 20
+        assert kept.rdd.getNumPartitions() < 20
+        kept.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert spark.conf.get(name) == before
