@@ -79,6 +79,24 @@ def test_rows_of_unshared_keys_are_not_shuffled(spark):
         assert first.isEmpty()
 
 
+def test_looking_up_keys_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    from envmart.plans.hourly import first_deliveries
+    from envmart.sinks import tables
+
+    path = str(tmp_path / "rows")
+    spark.sql("SELECT uuid() AS key, id % 3 AS response_id, timestamp'2024-01-05' AS fetched_at FROM range(0, 60000, 1, 1)").write.parquet(path)
+    monkeypatch.setattr(tables, "READ_BYTES", 64 << 10)
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = [spark.conf.get(name) for name in names]
+    rows = spark.read.parquet(path).persist()
+    try:
+        with first_deliveries(rows, ["key"]) as first:
+            assert [spark.conf.get(name) for name in names] == before
+            assert first.rdd.getNumPartitions() > 20 and first.count() == 60000
+    finally:
+        rows.unpersist()
+
+
 def test_percentiles_hold_counts_not_readings(spark):
     rows = spark.sql("SELECT 'm' AS metro, timestamp_ntz'2024-01-05 01:00:00' AS datetime, CAST(id AS double) AS pm10, CAST(NULL AS double) AS pm25 FROM range(1, 12)")
     found = marts.pm_percentiles(rows)
